@@ -26,17 +26,18 @@ from racestar.plans.silver import raw_age
 from racestar.session import run_root
 
 _LOCK = threading.Lock()
-_PIPELINES: dict[tuple[str, str], P.RacePipeline] = {}
+_PIPELINES: dict[tuple[str, str, str], P.RacePipeline] = {}
 
 
-def pipeline_for(spark: SparkSession, folder: str) -> P.RacePipeline:
+def pipeline_for(spark: SparkSession, folder: str, variant: str = "main") -> P.RacePipeline:
     """The pipeline of this Spark application over ``folder``, created on first use in a
-    fresh warehouse folder."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
+    fresh warehouse folder. Variants (e.g. a silver merged with the feed) get their own."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder), variant)
     with _LOCK:
         pipe = _PIPELINES.get(key)
         if pipe is None:
-            pipe = P.RacePipeline.for_folder(spark, folder, run_root(spark, os.path.basename(folder.rstrip("/"))))
+            label = f"{os.path.basename(folder.rstrip('/'))}-{variant}"
+            pipe = P.RacePipeline.for_folder(spark, folder, run_root(spark, label))
             _PIPELINES[key] = pipe
         return pipe
 
@@ -335,3 +336,46 @@ def report_demographics(spark, folder):
 
 def report_geography(spark, folder):
     return reports.report_geography(_star(spark, folder))
+
+
+# -- layer writes and the feed --------------------------------------------------------------
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(folder, "result_feed.parquet"))
+
+
+def table_write(spark, folder):
+    """Save race_results under its source header names (spaces and slash included) as a
+    bronze table in overwrite mode, append the feed's same 13 columns, and read the table
+    back by name (columns listed under their snake_case names)."""
+    from racestar.config import RAW_HEADERS
+
+    wh = pipeline_for(spark, folder).warehouse
+    name = "bronze.raw_results_by_header"
+    wh.write(_raw(spark, folder).toDF(*RAW_HEADERS), name, mode="overwrite")
+    wh.write(_feed(spark, folder).select(*RAW_NAMES).toDF(*RAW_HEADERS), name, mode="append")
+    return spark.table(name).toDF(*RAW_NAMES)
+
+
+def silver_with_feed(spark, folder):
+    """Silver rebuilt over the bulk results together with every delivered feed row (repeats
+    and re-deliveries kept), ids recomputed over the union."""
+    pipe = pipeline_for(spark, folder, variant="with-feed")
+    union = _raw(spark, folder).unionByName(_feed(spark, folder).select(*RAW_NAMES))
+    return pipe.build_silver_from(union)
+
+
+def feed_upsert(spark, folder):
+    """Merge the cleaned feed into silver in place of a rebuild: matched (event, athlete,
+    year) rows are replaced by the latest delivery, new ones inserted, ids kept stable."""
+    from racestar.plans.silver import clean_stream_rows
+    from racestar.plans.upsert import upsert_silver
+
+    pipe = pipeline_for(spark, folder, variant="upsert")
+    silver = pipe.table(P.SILVER)
+    delivered = clean_stream_rows(_feed(spark, folder).select(*RAW_NAMES, "source_file", "arrived_at"),
+                                  pipe.table(P.LOOKUP), ["source_file", "arrived_at"])
+    merged, events, athletes = upsert_silver(silver, pipe.table(P.EVENT_KEYS), pipe.table(P.ATHLETE_KEYS),
+                                             delivered)
+    pipe.warehouse.write(events, P.EVENT_KEYS)
+    pipe.warehouse.write(athletes, P.ATHLETE_KEYS)
+    return pipe.warehouse.write(merged, P.SILVER)

@@ -46,15 +46,16 @@ def kept_results(raw: DataFrame) -> DataFrame:
     )
 
 
-def rejected_results(raw: DataFrame) -> DataFrame:
-    """Raw rows the silver build drops, with the first reason that drops them."""
+def rejected_results(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Raw rows the silver build drops, with the first reason that drops them; ``carry``
+    columns (e.g. delivery lineage) pass through after the reason."""
     parsed = parse_measures(raw)
     valid = F.col("is_valid") == F.lit(True)
     reason = (F.when(~F.coalesce(valid, F.lit(False)), F.lit("invalid_units"))
               .when(~F.coalesce(raw_age().between(MIN_AGE, MAX_AGE), F.lit(False)),
                     F.lit("age_out_of_range")))
     return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select(*RAW_NAMES, "reason"))
+            .select(*RAW_NAMES, "reason", *(carry or [])))
 
 
 def event_keys(kept: DataFrame,
