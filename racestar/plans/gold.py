@@ -64,11 +64,18 @@ def fact_rows(silver: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+# result_id order: event, athlete and start date key, then the remaining fact columns as
+# tie-breakers, so rows that still tie are identical and the numbering is reproducible.
+RESULT_ORDER = ["event_id", "athlete_id", "start_date_id", "end_date_id", "country_code",
+                "event_type", "performance_seconds", "performance_distance", "performance_unit",
+                "age_at_event", "event_num_finishers"]
+
+
 def fct_results(silver: DataFrame, calendar: DataFrame,
                 materialize: Callable[[DataFrame], DataFrame] = checkpointed) -> DataFrame:
     """The results fact: one row per silver row with result_id numbering rows 1..n by
-    (event_id, athlete_id, start_date_id), NULLs first; the numbering is distributed."""
+    (event_id, athlete_id, start_date_id) and then the other columns, NULLs first; the
+    numbering is distributed (range partitioning, no single-task window)."""
     rows = fact_rows(silver, calendar)
-    numbered = number_rows(rows, ["event_id", "athlete_id", "start_date_id"], "result_id",
-                           materialize=materialize)
+    numbered = number_rows(rows, RESULT_ORDER, "result_id", materialize=materialize)
     return numbered.select(*FACT_COLUMNS)
