@@ -261,7 +261,7 @@ SELECT event_name, event_distance_value, event_distance_unit, athlete_id, athlet
   performance_seconds, age_at_event, rank_in_event FROM (
   SELECT e.event_name, e.event_distance_value, e.event_distance_unit, f.athlete_id, a.athlete_gender,
     c.country_name, f.performance_seconds, f.age_at_event,
-    CAST(row_number() OVER (PARTITION BY f.event_id ORDER BY f.performance_seconds, f.result_id) AS INTEGER) AS rank_in_event
+    CAST(row_number() OVER (PARTITION BY f.event_id ORDER BY f.performance_seconds, f.result_id, c.country_name NULLS FIRST) AS INTEGER) AS rank_in_event
   {_LEADER_ROWS}
   WHERE f.event_type = 'distance' AND f.performance_seconds IS NOT NULL)
 WHERE rank_in_event <= 10"""
@@ -271,7 +271,7 @@ SELECT event_name, event_hours, athlete_id, athlete_gender, country_name, perfor
   performance_unit, age_at_event, rank_in_event FROM (
   SELECT e.event_name, e.event_distance_value AS event_hours, f.athlete_id, a.athlete_gender,
     c.country_name, f.performance_distance, f.performance_unit, f.age_at_event,
-    CAST(row_number() OVER (PARTITION BY f.event_id ORDER BY f.performance_distance DESC, f.result_id) AS INTEGER) AS rank_in_event
+    CAST(row_number() OVER (PARTITION BY f.event_id ORDER BY f.performance_distance DESC, f.result_id, c.country_name NULLS FIRST) AS INTEGER) AS rank_in_event
   {_LEADER_ROWS}
   WHERE f.event_type = 'time' AND f.performance_distance IS NOT NULL)
 WHERE rank_in_event <= 10"""
@@ -281,7 +281,7 @@ SELECT e.event_name, e.event_distance_value AS event_days, f.athlete_id, a.athle
   f.performance_distance, f.age_at_event
   {_LEADER_ROWS}
 WHERE f.event_type = 'multi_day' AND f.performance_distance IS NOT NULL
-ORDER BY f.performance_distance DESC, f.result_id LIMIT 10"""
+ORDER BY f.performance_distance DESC, f.result_id, c.country_name NULLS FIRST LIMIT 10"""
 
 DISTANCE_AVG_TIME_BY_AGE_GROUP = _BASE_STAR + f"""
 SELECT age_group, count(*) AS num_results,

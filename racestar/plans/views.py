@@ -51,9 +51,10 @@ def _star_rows(facts: DataFrame, star: Star) -> DataFrame:
 
 def distance_fastest_ten_per_event(star: Star, n: int = LEADERBOARD_SIZE) -> DataFrame:
     """Ten fastest results of every fixed-distance event, over all its years; equal times are
-    numbered by result_id."""
+    numbered by result_id, then country name (a repeated lookup code repeats a result)."""
     rows = _star_rows(_measured(star, "distance", "performance_seconds"), star)
-    ranked = top_n_per_group(rows, ["event_id"], [F.asc("performance_seconds"), F.asc("result_id")],
+    ranked = top_n_per_group(rows, ["event_id"], [F.asc("performance_seconds"), F.asc("result_id"),
+                              F.asc_nulls_first("country_name")],
                              n, "rank_in_event")
     return ranked.select(
         "event_name", "event_distance_value", "event_distance_unit", "athlete_id", "athlete_gender",
@@ -64,8 +65,8 @@ def distance_fastest_ten_per_event(star: Star, n: int = LEADERBOARD_SIZE) -> Dat
 def time_longest_ten_per_event(star: Star, n: int = LEADERBOARD_SIZE) -> DataFrame:
     """Ten longest distances of every fixed-time event, over all its years."""
     rows = _star_rows(_measured(star, "time", "performance_distance"), star)
-    ranked = top_n_per_group(rows, ["event_id"], [F.desc("performance_distance"), F.asc("result_id")],
-                             n, "rank_in_event")
+    ranked = top_n_per_group(rows, ["event_id"], [F.desc("performance_distance"), F.asc("result_id"),
+                              F.asc_nulls_first("country_name")], n, "rank_in_event")
     return ranked.select(
         "event_name", F.col("event_distance_value").alias("event_hours"), "athlete_id",
         "athlete_gender", "country_name", "performance_distance", "performance_unit",
@@ -76,7 +77,8 @@ def time_longest_ten_per_event(star: Star, n: int = LEADERBOARD_SIZE) -> DataFra
 def multiday_longest_ten(star: Star, n: int = LEADERBOARD_SIZE) -> DataFrame:
     """The ten longest multi-day distances over all events."""
     rows = _star_rows(_measured(star, "multi_day", "performance_distance"), star)
-    best = top_n(rows, [F.desc("performance_distance"), F.asc("result_id")], n)
+    best = top_n(rows, [F.desc("performance_distance"), F.asc("result_id"),
+                      F.asc_nulls_first("country_name")], n)
     return best.select(
         "event_name", F.col("event_distance_value").alias("event_days"), "athlete_id",
         "athlete_gender", "country_name", "performance_distance", "age_at_event",
