@@ -22,20 +22,25 @@ def strict_date(text: Column) -> Column:
 
 
 def range_texts(text: Column) -> tuple[Column, Column]:
-    """The start and end texts of an abbreviated date range."""
+    """The start and end texts of an abbreviated date range, as column expressions."""
     pieces = F.split(text, "-")
     has_dash = F.size(pieces) > 1
     left = F.regexp_replace(F.get(pieces, 0), r"\.+$", "")
     right = F.when(has_dash, F.get(pieces, 1))
-    start = (
+    start = _start_text(left, right)
+    return start, F.when(has_dash, right).otherwise(start)
+
+
+def _start_text(left: Column, right: Column) -> Column:
+    """A full left side stands; ``dd.MM`` borrows the right's year; anything else borrows the
+    right's month and year. A missing piece makes the text NULL."""
+    return (
         F.when(left.rlike(STRICT_DATE_PATTERN), left)
         .when(left.rlike(DAY_MONTH_PATTERN),
               F.concat(left, F.lit("."), F.regexp_extract(right, r"([0-9]{4})$", 1)))
         .otherwise(F.concat(left, F.lit("."),
                             F.regexp_extract(right, r"([0-9]{2}\.[0-9]{4})$", 1)))
     )
-    end = F.when(has_dash, right).otherwise(start)
-    return start, end
 
 
 def clamp_end(start: Column, end: Column) -> Column:
@@ -44,10 +49,23 @@ def clamp_end(start: Column, end: Column) -> Column:
 
 
 def parse_event_dates(df: DataFrame, dates_col: str = "event_dates") -> DataFrame:
-    """Add start_date and end_date derived from the abbreviated range text."""
-    start_text, end_text = range_texts(F.col(dates_col))
-    df = df.withColumns({"start_date": strict_date(start_text), "end_date": strict_date(end_text)})
-    return df.withColumn("end_date", clamp_end(F.col("start_date"), F.col("end_date")))
+    """Add start_date and end_date derived from the abbreviated range text.
+
+    Intermediate texts are computed once per row in their own columns, so no part of the
+    parse is evaluated twice and the generated code stays small."""
+    pieces = F.split(F.col(dates_col), "-")
+    df = df.withColumns({
+        "__dash": F.size(pieces) > 1,
+        "__left": F.regexp_replace(F.get(pieces, 0), r"\.+$", ""),
+        "__right": F.get(pieces, 1),
+    })
+    df = df.withColumn("__start_text", _start_text(F.col("__left"),
+                                                   F.when(F.col("__dash"), F.col("__right"))))
+    df = df.withColumn("__end_text", F.when(F.col("__dash"), F.col("__right")).otherwise(F.col("__start_text")))
+    df = df.withColumns({"start_date": strict_date(F.col("__start_text")),
+                         "__end_raw": strict_date(F.col("__end_text"))})
+    df = df.withColumn("end_date", clamp_end(F.col("start_date"), F.col("__end_raw")))
+    return df.drop("__dash", "__left", "__right", "__start_text", "__end_text", "__end_raw")
 
 
 def calendar_attributes(df: DataFrame, date_col: str = "full_date") -> DataFrame:

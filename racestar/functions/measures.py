@@ -13,14 +13,15 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from racestar.config import EVENT_TYPE_BY_UNIT, UNKNOWN_EVENT_TYPE, VALID_UNIT_PAIRS
+from racestar.config import (DISTANCE_UNITS, EVENT_TYPE_BY_UNIT, TIME_UNITS, UNKNOWN_EVENT_TYPE,
+                             VALID_UNIT_PAIRS)
 
 # First run of ASCII digits and dots; first run of ASCII letters; letters closing the text.
 NUMBER_PATTERN = r"([0-9.]+)"
 LETTERS_PATTERN = r"([a-zA-Z]+)"
 TRAILING_UNIT_PATTERN = r"([a-zA-Z]+)\s*$"
 DAYS_PATTERN = r"([0-9]+)d"
-CLOCK_PATTERN = r"([0-9]+):([0-9]+):([0-9]+)"
+CLOCK_TEXT_PATTERN = r"([0-9]+:[0-9]+:[0-9]+)"
 
 
 def _col(c: str | Column) -> Column:
@@ -42,28 +43,35 @@ def trailing_unit(text: str | Column) -> Column:
     return F.regexp_extract(_col(text), TRAILING_UNIT_PATTERN, 1)
 
 
-def duration_seconds(text: str | Column) -> Column:
-    """Seconds of a ``[Nd ]H:M:S`` duration as an int.
-
-    Days default to 0 when absent; the first colon-joined digit triple gives hours, minutes and
-    seconds, which are not range-checked. Arithmetic runs in bigint with overflow-to-NULL and the
-    total is narrowed with ``try_cast``, so a missing field or an out-of-range value gives NULL.
-    """
-    t = _col(text)
-    days_text = F.regexp_extract(t, DAYS_PATTERN, 1)
-    days = F.when(days_text == "", F.lit(0).cast("bigint")).otherwise(days_text.try_cast("bigint"))
-    clock_ok = t.rlike(CLOCK_PATTERN)
-    hours = F.regexp_extract(t, CLOCK_PATTERN, 1).try_cast("bigint")
-    minutes = F.regexp_extract(t, CLOCK_PATTERN, 2).try_cast("bigint")
-    seconds = F.regexp_extract(t, CLOCK_PATTERN, 3).try_cast("bigint")
+def clock_text(text: str | Column) -> Column:
+    """The first colon-joined digit triple of a duration, '' when there is none."""
+    return F.regexp_extract(_col(text), CLOCK_TEXT_PATTERN, 1)
+
+
+def days_text(text: str | Column) -> Column:
+    """The digits before the first 'd' of a duration, '' when there are none."""
+    return F.regexp_extract(_col(text), DAYS_PATTERN, 1)
+
+
+def seconds_from_parts(clock: Column, days: Column) -> Column:
+    """Seconds from the clock text ``H:M:S`` and the day digits (absent means 0 days).
+
+    Arithmetic runs in bigint with overflow-to-NULL and the total is narrowed with
+    ``try_cast``, so a missing field or an out-of-range value gives NULL, never an error."""
+    parts = F.split(clock, ":")
+    d = F.when(days == "", F.lit(0).cast("bigint")).otherwise(days.try_cast("bigint"))
+    h, m, sec = (F.get(parts, i).try_cast("bigint") for i in range(3))
     total = F.try_add(
-        F.try_add(
-            F.try_add(F.try_multiply(days, F.lit(86400)), F.try_multiply(hours, F.lit(3600))),
-            F.try_multiply(minutes, F.lit(60)),
-        ),
-        seconds,
+        F.try_add(F.try_add(F.try_multiply(d, F.lit(86400)), F.try_multiply(h, F.lit(3600))),
+                  F.try_multiply(m, F.lit(60))),
+        sec,
     )
-    return F.when(clock_ok, total.try_cast("int"))
+    return F.when(clock != "", total.try_cast("int"))
+
+
+def duration_seconds(text: str | Column) -> Column:
+    """Seconds of a ``[Nd ]H:M:S`` duration as an int; fields are not range-checked."""
+    return seconds_from_parts(clock_text(text), days_text(text))
 
 
 def event_type(unit: str | Column, by_unit: Mapping[str, str] = EVENT_TYPE_BY_UNIT,
@@ -91,20 +99,28 @@ def unit_pair_valid(event_unit: str | Column, perf_unit: str | Column,
 
 def parse_measures(df, distance_col: str = "event_distance_length",
                    performance_col: str = "athlete_performance"):
-    """Add event_value, event_unit, perf_unit, perf_distance, perf_seconds, event_type, is_valid."""
+    """Add event_value, event_unit, perf_unit, perf_distance, perf_seconds, event_type, is_valid.
+
+    Each regular expression is evaluated once per row into its own column before the columns
+    that use it, which keeps the generated code small enough for the JIT."""
     dist, perf = F.col(distance_col), F.col(performance_col)
     df = df.withColumns(
         {
             "event_value": first_number(dist),
             "event_unit": first_letters(dist),
             "perf_unit": trailing_unit(perf),
+            "__perf_number": first_number(perf),
+            "__clock": clock_text(perf),
+            "__days": days_text(perf),
         }
     )
-    return df.withColumns(
+    df = df.withColumns(
         {
-            "perf_distance": F.when(F.col("perf_unit").isin("km", "mi"), first_number(perf)),
-            "perf_seconds": F.when(F.col("perf_unit") == "h", duration_seconds(perf)),
+            "perf_distance": F.when(F.col("perf_unit").isin(*DISTANCE_UNITS), F.col("__perf_number")),
+            "perf_seconds": F.when(F.col("perf_unit").isin(*TIME_UNITS),
+                                   seconds_from_parts(F.col("__clock"), F.col("__days"))),
             "event_type": event_type("event_unit"),
             "is_valid": unit_pair_valid("event_unit", "perf_unit"),
         }
     )
+    return df.drop("__perf_number", "__clock", "__days")

@@ -20,6 +20,7 @@ from racestar.functions.measures import parse_measures as parse_measure_columns
 from racestar.functions.codes import normalize_country
 from racestar.operators import profiling
 from racestar.operators.dedup import duplicate_rows
+from racestar.operators.partitioning import spread
 from racestar.plans import audits, pipeline as P, reports, views
 from racestar.plans.bronze import read_raw_results
 from racestar.plans.silver import raw_age
@@ -43,7 +44,7 @@ def pipeline_for(spark: SparkSession, folder: str, variant: str = "main") -> P.R
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_raw_results(spark, os.path.join(folder, "race_results.parquet"))
+    return spread(read_raw_results(spark, os.path.join(folder, "race_results.parquet")))
 
 
 def _silver(spark, folder) -> DataFrame:

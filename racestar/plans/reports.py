@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from racestar.config import REPORT_EVENT_TYPES, REPORT_YEARS
 from racestar.functions.bands import age_band
-from racestar.operators.joins import bounded_broadcast
-from racestar.plans.views import COUNTRY_BROADCAST_ROWS, Star
+from racestar.plans.views import Star
 
 GEOGRAPHY_TOP = 15
 
@@ -63,8 +62,7 @@ def report_demographics(star: Star, years=REPORT_YEARS, event_types=REPORT_EVENT
 def report_geography(star: Star, years=REPORT_YEARS, event_types=REPORT_EVENT_TYPES,
                      top: int = GEOGRAPHY_TOP) -> DataFrame:
     """The ``top`` countries by results, then every continent's total."""
-    ctry = bounded_broadcast(star.dim_country.select("country_code", "country_name", "continent"),
-                             COUNTRY_BROADCAST_ROWS)
+    ctry = star.dim_country.select("country_code", "country_name", "continent")
     rows = filtered_facts(star, years, event_types).join(ctry, "country_code")
     by_country = (rows.groupBy("country_name").agg(F.count(F.lit(1)).alias("num_results"))
                   .orderBy(F.desc("num_results"), F.asc_nulls_first("country_name")).limit(top)

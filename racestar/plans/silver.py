@@ -37,13 +37,14 @@ def kept_results(raw: DataFrame) -> DataFrame:
     """Rows that pass the validity and age filters, with normalised code, int birth year and
     int age (both truncated toward zero)."""
     kept = parsed_results(raw).where(keep_condition())
+    kept = kept.withColumn("__upper_country", F.upper("athlete_country"))
     return kept.withColumns(
         {
-            "athlete_country": normalize_country("athlete_country"),
+            "athlete_country": normalize_country(F.col("__upper_country"), upper_first=False),
             "age_at_event": raw_age().try_cast("int"),
             "athlete_year_of_birth": F.col("athlete_year_of_birth").try_cast("int"),
         }
-    )
+    ).drop("__upper_country")
 
 
 def rejected_results(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:

@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 from racestar.functions.bands import age_band
 from racestar.functions.rounding import (exact_sum_distance, exact_sum_int, round_half_away,
                                          rounded_ratio)
-from racestar.operators.joins import bounded_broadcast
 from racestar.operators.ranking import top_n, top_n_per_group
 from racestar.operators.profiling import HLL_LG_K
 
 LEADERBOARD_SIZE = 10
-COUNTRY_BROADCAST_ROWS = 100_000
 
 
 @dataclass
@@ -34,7 +32,10 @@ class Star:
 
 
 def _countries(star: Star) -> DataFrame:
-    return bounded_broadcast(star.dim_country, COUNTRY_BROADCAST_ROWS)
+    """The country dimension. No hint: the planner broadcasts it from its measured size
+    (file statistics, then run-time statistics under adaptive execution) and falls back to
+    a shuffle join if it were ever large."""
+    return star.dim_country
 
 
 def _measured(star: Star, event_type: str, measure: str) -> DataFrame:

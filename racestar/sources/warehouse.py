@@ -28,6 +28,7 @@ class Warehouse:
         self._current: dict[str, str] = {}
         self._columns: dict[str, list[str]] = {}
         self._versions: dict[str, int] = {}
+        self._appended: set[str] = set()
 
     # -- naming -------------------------------------------------------------------------
     @staticmethod
@@ -53,6 +54,7 @@ class Warehouse:
         layer, table = self.split(name)
         if mode == "append" and name in self._current:
             target = self._current[name]
+            self._appended.add(name)
         else:
             version = self._versions.get(name, 0) + 1
             self._versions[name] = version
@@ -78,7 +80,11 @@ class Warehouse:
     # -- reading ------------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         """The table's current version, columns in the order they were written."""
-        df = self.spark.read.option("mergeSchema", "true").parquet(self.path(name))
+        reader = self.spark.read
+        if name in self._appended:
+            # Appends may have widened the schema; merging footers costs a job, so only here.
+            reader = reader.option("mergeSchema", "true")
+        df = reader.parquet(self.path(name))
         cols = self._columns.get(name)
         present = set(df.columns)
         if cols and all(c in present for c in cols):
