@@ -29,6 +29,7 @@ class Warehouse:
         self._columns: dict[str, list[str]] = {}
         self._versions: dict[str, int] = {}
         self._appended: set[str] = set()
+        self._partitioned: set[str] = set()
 
     # -- naming -------------------------------------------------------------------------
     @staticmethod
@@ -67,14 +68,18 @@ class Warehouse:
             self._columns[name] = list(df.columns)
         self._current[name] = target
         if self.register:
-            self._register(layer, table, target)
+            self._register(layer, table, target, bool(partition_by) or name in self._partitioned)
+        if partition_by:
+            self._partitioned.add(name)
         return self.read(name)
 
-    def _register(self, layer: str, table: str, target: str) -> None:
+    def _register(self, layer: str, table: str, target: str, partitioned: bool) -> None:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(layer)}")
         qualified = f"{_quote(layer)}.{_quote(table)}"
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         self.spark.catalog.createTable(f"{layer}.{table}", path=target, source="parquet")
+        if partitioned:
+            self.spark.catalog.recoverPartitions(f"{layer}.{table}")
         self.spark.sql(f"REFRESH TABLE {qualified}")
 
     # -- reading ------------------------------------------------------------------------
