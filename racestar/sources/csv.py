@@ -12,15 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {
-    "quote": '"',
-    "escape": '"',
-    "nullValue": None,
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
+# Text that marks a NULL field while reading. The parser hands an unquoted empty field over
+# as this marker (turned into NULL) and a quoted empty field as '' (kept as an empty string);
+# with the default marker '' both would become NULL. It must never occur as a real value.
+NULL_MARKER = "\u0000"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -38,6 +33,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false")
               .option("multiLine", str(multi_line).lower())
+              .option("nullValue", NULL_MARKER).option("emptyValue", "")
               .option("mode", "FAILFAST"))
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false" if header else "true")
