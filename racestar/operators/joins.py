@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+def within_rows(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(small)`` when it holds at most ``max_rows`` rows, else ``small`` unchanged so
-    the planner picks a shuffle join. The count reads at most ``max_rows + 1`` rows."""
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    the planner picks a shuffle join."""
+    return F.broadcast(small) if within_rows(small, max_rows) else small
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,

@@ -26,11 +26,19 @@ def _order_exprs(order: Sequence[str | Column]) -> list[Column]:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise a frame in the session's reliable checkpoint folder."""
+    """Materialise a frame as a Parquet table in the session's checkpoint folder (shared
+    storage on a cluster) and return it read back, which cuts its lineage.
+
+    Unlike ``DataFrame.checkpoint``, which computes an unpersisted plan twice (once for the
+    action, once to save it), this writes the frame once, in a columnar format."""
+    import os
+    import uuid
+
     from racestar.session import ensure_checkpoint_dir
 
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = os.path.join(ensure_checkpoint_dir(df.sparkSession), "racestar-staging", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def number_rows(df: DataFrame, order: Sequence[str | Column], id_col: str,
@@ -72,11 +80,15 @@ def dense_ids(df: DataFrame, key_cols: Sequence[str], id_col: str,
     return number_rows(keys, list(key_cols), id_col, num_partitions, materialize)
 
 
-def attach_ids(df: DataFrame, keyed: DataFrame, key_cols: Sequence[str], id_col: str) -> DataFrame:
+def attach_ids(df: DataFrame, keyed: DataFrame, key_cols: Sequence[str], id_col: str,
+               broadcast: bool = False) -> DataFrame:
     """Join ``keyed`` (key columns plus ``id_col``) onto ``df`` with NULL-safe key equality,
-    since a NULL key also carries an id. The planner picks broadcast or a shuffle join at
-    run time from the measured size of ``keyed``; skewed keys are split by adaptive execution."""
+    since a NULL key also carries an id. ``broadcast`` is for a ``keyed`` whose size the
+    caller has checked; otherwise the planner picks the join from measured sizes and
+    adaptive execution splits skewed partitions."""
     renamed = keyed.select(*[F.col(c).alias(f"__k_{c}") for c in key_cols], F.col(id_col))
+    if broadcast:
+        renamed = F.broadcast(renamed)
     cond = [df[c].eqNullSafe(renamed[f"__k_{c}"]) for c in key_cols]
     joined = df.join(renamed, cond, "inner")
     return joined.drop(*[f"__k_{c}" for c in key_cols])

@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racestar.config import COUNTRY_SCHEMA, LOOKUP_DROPPED_CODE, RAW_NAMES, RAW_SCHEMA
+from racestar.operators.partitioning import file_row_key, spread
 
 
-def read_raw_results(spark: SparkSession, path: str) -> DataFrame:
-    """The delivered results file (Parquet) bound to the declared 13-column schema."""
-    return spark.read.schema(RAW_SCHEMA).parquet(path).select(*RAW_NAMES)
+def read_raw_results(spark: SparkSession, path: str, spread_rows: bool = False) -> DataFrame:
+    """The delivered results file (Parquet) bound to the declared 13-column schema. With
+    ``spread_rows`` an input with fewer splits than the cluster's parallelism is spread
+    evenly over it first."""
+    df = spark.read.schema(RAW_SCHEMA).parquet(path)
+    if spread_rows:
+        return spread(df, key=file_row_key()).select(*RAW_NAMES)
+    return df.select(*RAW_NAMES)
 
 
 def read_countries(spark: SparkSession, path: str) -> DataFrame:

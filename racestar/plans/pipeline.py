@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racestar.config import RAW_NAMES
-from racestar.operators.partitioning import spread
 from racestar.operators.profiling import table_sizes
 from racestar.plans import bronze as bronze_plan
 from racestar.plans import gold as gold_plan
@@ -99,7 +98,8 @@ class RacePipeline:
     def build_bronze(self) -> DataFrame:
         """Land the results file unchanged and check no row was lost or added."""
         src = self.source()
-        landed = self.warehouse.write(spread(src), BRONZE)
+        landed = self.warehouse.write(
+            bronze_plan.read_raw_results(self.spark, self.results_path, spread_rows=True), BRONZE)
         bronze_plan.check_same_count(src, landed, BRONZE)
         return landed
 

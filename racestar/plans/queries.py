@@ -20,7 +20,6 @@ from racestar.functions.measures import parse_measures as parse_measure_columns
 from racestar.functions.codes import normalize_country
 from racestar.operators import profiling
 from racestar.operators.dedup import duplicate_rows
-from racestar.operators.partitioning import spread
 from racestar.plans import audits, pipeline as P, reports, views
 from racestar.plans.bronze import read_raw_results
 from racestar.plans.silver import raw_age
@@ -44,7 +43,14 @@ def pipeline_for(spark: SparkSession, folder: str, variant: str = "main") -> P.R
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_raw_results(spark, os.path.join(folder, "race_results.parquet")))
+    """The raw results as landed in bronze: the file's rows unchanged (the landing checks the
+    row count), already spread over the cluster, so profiling does not re-shuffle them."""
+    return pipeline_for(spark, folder).table(P.BRONZE)
+
+
+def _source(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered results file itself."""
+    return read_raw_results(spark, os.path.join(folder, "race_results.parquet"), spread_rows=True)
 
 
 def _silver(spark, folder) -> DataFrame:
@@ -208,7 +214,7 @@ def athlete_conflicts(spark, folder):
 def audit_row_counts(spark, folder):
     pipe = pipeline_for(spark, folder)
     return audits.audit_row_counts({
-        "source_vs_bronze": (_raw(spark, folder), pipe.table(P.BRONZE)),
+        "source_vs_bronze": (pipe.source(), pipe.table(P.BRONZE)),
         "silver_vs_fact": (pipe.table(P.SILVER), pipe.table(P.FACT)),
     })
 
@@ -352,7 +358,7 @@ def table_write(spark, folder):
 
     wh = pipeline_for(spark, folder).warehouse
     name = "bronze.raw_results_by_header"
-    wh.write(_raw(spark, folder).toDF(*RAW_HEADERS), name, mode="overwrite")
+    wh.write(_source(spark, folder).toDF(*RAW_HEADERS), name, mode="overwrite")
     wh.write(_feed(spark, folder).select(*RAW_NAMES).toDF(*RAW_HEADERS), name, mode="append")
     return spark.table(name).toDF(*RAW_NAMES)
 
@@ -361,7 +367,7 @@ def silver_with_feed(spark, folder):
     """Silver rebuilt over the bulk results together with every delivered feed row (repeats
     and re-deliveries kept), ids recomputed over the union."""
     pipe = pipeline_for(spark, folder, variant="with-feed")
-    union = _raw(spark, folder).unionByName(_feed(spark, folder).select(*RAW_NAMES))
+    union = _source(spark, folder).unionByName(_feed(spark, folder).select(*RAW_NAMES))
     return pipe.build_silver_from(union)
 
 

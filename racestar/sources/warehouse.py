@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _quote(name: str) -> str:
@@ -29,7 +30,8 @@ class Warehouse:
         self._columns: dict[str, list[str]] = {}
         self._versions: dict[str, int] = {}
         self._appended: set[str] = set()
-        self._partitioned: set[str] = set()
+        self._partition_by: dict[str, list[str]] = {}
+        self._schemas: dict[str, T.StructType] = {}
 
     # -- naming -------------------------------------------------------------------------
     @staticmethod
@@ -66,20 +68,31 @@ class Warehouse:
         writer.save(target)
         if mode != "append" or name not in self._columns:
             self._columns[name] = list(df.columns)
+            stored = [f for f in df.schema.fields if f.name not in set(partition_by or [])]
+            stored += [df.schema[c] for c in partition_by or []]
+            self._schemas[name] = T.StructType(stored)
+            self._partition_by[name] = list(partition_by or [])
         self._current[name] = target
         if self.register:
-            self._register(layer, table, target, bool(partition_by) or name in self._partitioned)
-        if partition_by:
-            self._partitioned.add(name)
+            self._register(layer, table, target, name)
         return self.read(name)
 
-    def _register(self, layer: str, table: str, target: str, partitioned: bool) -> None:
+    def _register(self, layer: str, table: str, target: str, name: str) -> None:
+        """Point ``layer.table`` at the written folder, with the known schema so that no
+        schema inference job runs."""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(layer)}")
         qualified = f"{_quote(layer)}.{_quote(table)}"
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.catalog.createTable(f"{layer}.{table}", path=target, source="parquet")
-        if partitioned:
+        schema = self._schemas[name]
+        if self._partition_by.get(name):
+            parts = self._partition_by[name]
+            columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+            location = target.replace("'", "\\'")
+            self.spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet "
+                           f"PARTITIONED BY ({', '.join(_quote(p) for p in parts)}) LOCATION '{location}'")
             self.spark.catalog.recoverPartitions(f"{layer}.{table}")
+        else:
+            self.spark.catalog.createTable(f"{layer}.{table}", path=target, source="parquet", schema=schema)
         self.spark.sql(f"REFRESH TABLE {qualified}")
 
     # -- reading ------------------------------------------------------------------------
@@ -89,6 +102,8 @@ class Warehouse:
         if name in self._appended:
             # Appends may have widened the schema; merging footers costs a job, so only here.
             reader = reader.option("mergeSchema", "true")
+        else:
+            reader = reader.schema(self._schemas[name])
         df = reader.parquet(self.path(name))
         cols = self._columns.get(name)
         present = set(df.columns)
