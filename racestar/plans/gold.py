@@ -49,7 +49,7 @@ def dim_date(silver: DataFrame) -> DataFrame:
     return calendar_attributes(date_spine(date_bounds(silver)))
 
 
-def fact_rows(silver: DataFrame, calendar: DataFrame) -> DataFrame:
+def fact_rows(silver: DataFrame, calendar: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Silver rows with start and end date keys looked up in the calendar (NULL when the date
     is NULL or outside it) and the athlete's country as ``country_code``."""
     cal = bounded_broadcast(calendar.select("full_date", "date_id"), CALENDAR_BROADCAST_ROWS)
@@ -61,6 +61,7 @@ def fact_rows(silver: DataFrame, calendar: DataFrame) -> DataFrame:
         "event_id", "athlete_id", F.col("athlete_country").alias("country_code"),
         "start_date_id", "end_date_id", "event_type", "performance_seconds",
         "performance_distance", "performance_unit", "age_at_event", "event_num_finishers",
+        *(carry or []),
     )
 
 
@@ -72,10 +73,15 @@ RESULT_ORDER = ["event_id", "athlete_id", "start_date_id", "end_date_id", "count
 
 
 def fct_results(silver: DataFrame, calendar: DataFrame,
-                materialize: Callable[[DataFrame], DataFrame] = checkpointed) -> DataFrame:
+                materialize: Callable[[DataFrame], DataFrame] = checkpointed,
+                tiebreak: str | None = None) -> DataFrame:
     """The results fact: one row per silver row with result_id numbering rows 1..n by
     (event_id, athlete_id, start_date_id) and then the other columns, NULLs first; the
-    numbering is distributed (range partitioning, no single-task window)."""
-    rows = fact_rows(silver, calendar)
-    numbered = number_rows(rows, RESULT_ORDER, "result_id", materialize=materialize)
+    numbering is distributed (range partitioning, no single-task window).
+
+    ``tiebreak`` names a silver column unique per row; ordering by it last lets the range
+    partitioning split even a huge run of identical rows, without changing the result."""
+    rows = fact_rows(silver, calendar, [tiebreak] if tiebreak else None)
+    order = RESULT_ORDER + ([tiebreak] if tiebreak else [])
+    numbered = number_rows(rows, order, "result_id", materialize=materialize)
     return numbered.select(*FACT_COLUMNS)

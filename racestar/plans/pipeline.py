@@ -138,7 +138,10 @@ class RacePipeline:
         return self.warehouse.write(gold_plan.dim_date(self.table(SILVER)), DIM_DATE)
 
     def build_fact(self) -> DataFrame:
-        fact = gold_plan.fct_results(self.table(SILVER), self.table(DIM_DATE))
+        if not self.warehouse.exists(SILVER):
+            self.build_silver()
+        silver = self.warehouse.read(SILVER, row_key="__row_key")
+        fact = gold_plan.fct_results(silver, self.table(DIM_DATE), tiebreak="__row_key")
         return self.warehouse.write(fact, FACT, partition_by=["event_type"])
 
     @staticmethod

@@ -96,8 +96,10 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {qualified}")
 
     # -- reading ------------------------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        """The table's current version, columns in the order they were written."""
+    def read(self, name: str, row_key: str | None = None) -> DataFrame:
+        """The table's current version, columns in the order they were written. With
+        ``row_key`` a column of that name carries a deterministic hash unique to each stored
+        row (file path and row index), e.g. to split runs of identical rows."""
         reader = self.spark.read
         if name in self._appended:
             # Appends may have widened the schema; merging footers costs a job, so only here.
@@ -105,10 +107,15 @@ class Warehouse:
         else:
             reader = reader.schema(self._schemas[name])
         df = reader.parquet(self.path(name))
+        if row_key:
+            from racestar.operators.partitioning import file_row_key
+
+            df = df.select("*", file_row_key().alias(row_key))
         cols = self._columns.get(name)
         present = set(df.columns)
         if cols and all(c in present for c in cols):
-            extra = [c for c in df.columns if c not in set(cols)]
+            extra = [c for c in df.columns if c not in set(cols) and c != row_key]
+            extra += [row_key] if row_key else []
             df = df.select(*[F.col(_quote(c)) for c in cols + extra])
         return df
 

@@ -47,3 +47,24 @@ def test_attach_ids_keeps_null_keys(spark):
     keyed = dense_ids(df, ["k"], "id")
     out = attach_ids(df, keyed, ["k"], "id").orderBy("v").collect()
     assert [(r.k, r.v, r.id) for r in out] == [(None, 1, 1), ("x", 2, 2), (None, 3, 1)]
+
+
+def test_identical_rows_spread_with_a_unique_tiebreak(spark):
+    # A third of the rows are exact copies; a unique last sort column lets the range
+    # partitioning split them while the numbering stays 1..n.
+    copies = [(1, "same")] * 3000
+    others = [(i, f"v{i}") for i in range(6000)]
+    df = spark.createDataFrame(copies + others, "k int, v string").withColumn(
+        "tb", F.xxhash64(F.monotonically_increasing_id()))
+    staged = {}
+
+    def keep(frame):
+        from racestar.operators.keys import checkpointed
+
+        staged["df"] = checkpointed(frame)
+        return staged["df"]
+
+    out = number_rows(df, ["k", "v", "tb"], "rid", num_partitions=6, materialize=keep)
+    assert sorted(r.rid for r in out.collect()) == list(range(1, 9001))
+    parts = staged["df"].groupBy(F.shiftright("__row_tag", 33).alias("p")).count().collect()
+    assert max(r["count"] for r in parts) < 3000
