@@ -62,6 +62,8 @@ class RacePipeline:
             BRONZE: self.build_bronze,
             LOOKUP: self.build_country_lookup,
             SILVER: self.build_silver,
+            EVENT_KEYS: self.build_silver,
+            ATHLETE_KEYS: self.build_silver,
             REJECTED: self.build_rejected,
             DIM_EVENT: self.build_dim_event,
             DIM_ATHLETE: self.build_dim_athlete,

@@ -386,3 +386,32 @@ def feed_upsert(spark, folder):
     pipe.warehouse.write(events, P.EVENT_KEYS)
     pipe.warehouse.write(athletes, P.ATHLETE_KEYS)
     return pipe.warehouse.write(merged, P.SILVER)
+
+
+# -- further reports -----------------------------------------------------------------------
+def athlete_personal_bests(spark, folder):
+    """Each athlete's results, active years and best performance per event distance."""
+    return views.athlete_personal_bests(_silver(spark, folder))
+
+
+def edition_completeness(spark, folder):
+    """Kept results of each event edition against the finishers its organiser reported."""
+    return views.edition_completeness(_silver(spark, folder))
+
+
+def event_ids(spark, folder):
+    """The event key table: each distinct (name, distance value, unit) of the kept results
+    with its surrogate id, as assigned by the silver build."""
+    return pipeline_for(spark, folder).table(P.EVENT_KEYS)
+
+
+def athlete_ids(spark, folder):
+    """The athlete key table: each source athlete id of the kept results with its surrogate id."""
+    return pipeline_for(spark, folder).table(P.ATHLETE_KEYS)
+
+
+def date_bounds(spark, folder):
+    """The earliest event start and latest event end in silver, the calendar's span."""
+    from racestar.plans.gold import date_bounds as bounds
+
+    return bounds(_silver(spark, folder)).select(F.col("lo").alias("min_date"), F.col("hi").alias("max_date"))

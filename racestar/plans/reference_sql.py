@@ -369,6 +369,33 @@ DUPLICATE_RESULTS = f"""
 SELECT {_RAW_COLS}, count(*) AS copies FROM race_results
 GROUP BY ALL HAVING count(*) > 1"""
 
+ATHLETE_PERSONAL_BESTS = _BASE + """
+SELECT athlete_id, event_type, event_distance_value, event_distance_unit, count(*) AS num_results,
+  min(year_of_event) AS first_year, max(year_of_event) AS last_year,
+  CASE WHEN event_type = 'distance' THEN min(performance_seconds) END AS best_seconds,
+  CASE WHEN event_type IN ('time', 'multi_day') THEN max(performance_distance) END AS best_distance
+FROM silver GROUP BY athlete_id, event_type, event_distance_value, event_distance_unit"""
+
+EDITION_COMPLETENESS = _BASE + f"""
+SELECT event_id, year_of_event, count(*) AS num_results, max(event_num_finishers) AS reported_finishers,
+  min(event_num_finishers) <> max(event_num_finishers) AS reports_differ,
+  CASE WHEN max(event_num_finishers) > 0 THEN
+    {_mean('count(*) * 100', 'max(event_num_finishers)', 2)} END AS coverage_pct
+FROM silver GROUP BY event_id, year_of_event"""
+
+EVENT_IDS = _with(_PARSE, _KEPT) + """
+SELECT event_name, event_value, event_unit,
+  CAST(dense_rank() OVER (ORDER BY event_name NULLS FIRST, event_value NULLS FIRST, event_unit NULLS FIRST) AS BIGINT) AS event_id
+FROM (SELECT DISTINCT event_name, event_value, event_unit FROM kept)"""
+
+ATHLETE_IDS = _with(_PARSE, _KEPT) + """
+SELECT athlete_id AS source_athlete_id,
+  CAST(dense_rank() OVER (ORDER BY athlete_id NULLS FIRST) AS BIGINT) AS athlete_id
+FROM (SELECT DISTINCT athlete_id FROM kept)"""
+
+DATE_BOUNDS = _BASE + """
+SELECT min(start_date) AS min_date, max(end_date) AS max_date FROM silver"""
+
 # --- dashboard reports ----------------------------------------------------------------------
 
 _REPORT_FACTS = """,
@@ -602,6 +629,11 @@ def all_queries() -> dict[str, str]:
         "event_year_summary": EVENT_YEAR_SUMMARY,
         "athlete_conflicts": ATHLETE_CONFLICTS,
         "duplicate_results": DUPLICATE_RESULTS,
+        "athlete_personal_bests": ATHLETE_PERSONAL_BESTS,
+        "event_ids": EVENT_IDS,
+        "athlete_ids": ATHLETE_IDS,
+        "date_bounds": DATE_BOUNDS,
+        "edition_completeness": EDITION_COMPLETENESS,
         "report_kpis": REPORT_KPIS,
         "report_growth": REPORT_GROWTH,
         "report_demographics": REPORT_DEMOGRAPHICS,

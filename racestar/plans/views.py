@@ -264,3 +264,39 @@ def athlete_conflicts(silver: DataFrame) -> DataFrame:
         distinct_with_null("athlete_country").alias("countries"),
     )
     return agg.where((F.col("birth_years") > 1) | (F.col("genders") > 1) | (F.col("countries") > 1))
+
+
+def athlete_personal_bests(silver: DataFrame) -> DataFrame:
+    """Per athlete and event distance (type, value, unit): results, first and last event
+    year, and the personal best (lowest time for fixed-distance events, longest distance
+    otherwise). A prolific athlete's rows are combined map-side before the shuffle."""
+    agg = silver.groupBy("athlete_id", "event_type", "event_distance_value", "event_distance_unit").agg(
+        F.count(F.lit(1)).alias("num_results"),
+        F.min("year_of_event").alias("first_year"),
+        F.max("year_of_event").alias("last_year"),
+        F.min("performance_seconds").alias("__min_s"),
+        F.max("performance_distance").alias("__max_d"),
+    )
+    return agg.select(
+        "athlete_id", "event_type", "event_distance_value", "event_distance_unit", "num_results",
+        "first_year", "last_year",
+        F.when(F.col("event_type") == "distance", F.col("__min_s")).alias("best_seconds"),
+        F.when(F.col("event_type").isin("time", "multi_day"), F.col("__max_d")).alias("best_distance"),
+    )
+
+
+def edition_completeness(silver: DataFrame) -> DataFrame:
+    """Per event edition (event id, event year): kept results against the finishers the
+    organiser reported, to flag incomplete or inconsistent result lists. ``reported`` is the
+    largest reported count, ``reports_differ`` whether the edition's rows disagree on it, and
+    ``coverage_pct`` 100 * results / reported (2 places, half away from zero; NULL when
+    nothing was reported)."""
+    agg = silver.groupBy("event_id", "year_of_event").agg(
+        F.count(F.lit(1)).alias("num_results"),
+        F.max("event_num_finishers").alias("reported_finishers"),
+        (F.min("event_num_finishers") != F.max("event_num_finishers")).alias("reports_differ"),
+    )
+    return agg.select(
+        "event_id", "year_of_event", "num_results", "reported_finishers", "reports_differ",
+        rounded_ratio(F.col("num_results") * F.lit(100), F.col("reported_finishers"), 2).alias("coverage_pct"),
+    )
