@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from racestar.config import FACT_COLUMNS
 from racestar.functions.dates import calendar_attributes, date_spine
+from racestar.functions.measures import event_type
 from racestar.operators.joins import bounded_broadcast
 from racestar.operators.keys import checkpointed, number_rows
 
@@ -24,6 +25,16 @@ def dim_event(silver: DataFrame) -> DataFrame:
     return silver.select(*DIM_EVENT_COLUMNS).distinct()
 
 
+def dim_event_from_keys(event_keys: DataFrame) -> DataFrame:
+    """The event dimension from the event key table written with silver: the same rows as
+    :func:`dim_event` (one per distinct name, value and unit of the kept rows), without a
+    scan of silver. The type follows from the unit."""
+    return event_keys.select(
+        "event_id", "event_name", F.col("event_value").alias("event_distance_value"),
+        F.col("event_unit").alias("event_distance_unit"), event_type("event_unit").alias("event_type"),
+    )
+
+
 def dim_athlete(silver: DataFrame) -> DataFrame:
     """One row per athlete id. When an athlete's rows disagree, the attributes come together
     from the row that is lowest on (start date, event id, birth year, gender, country),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racestar.config import RAW_NAMES
+from racestar.operators.keys import checkpointed
 from racestar.operators.profiling import table_sizes
 from racestar.plans import bronze as bronze_plan
 from racestar.plans import gold as gold_plan
@@ -114,7 +115,9 @@ class RacePipeline:
     def build_silver_from(self, raw: DataFrame) -> DataFrame:
         """Clean raw rows into silver: ids are assigned over the kept rows of ``raw``."""
         lookup = self.table(LOOKUP)
-        kept = silver_plan.kept_results(raw.select(*RAW_NAMES))
+        # Parse once: the key tables and silver all read this staged copy (also a lineage cut,
+        # so a failed join stage never re-runs the parsing).
+        kept = checkpointed(silver_plan.kept_results(raw.select(*RAW_NAMES)))
         events = self.warehouse.write(silver_plan.event_keys(kept), EVENT_KEYS)
         athletes = self.warehouse.write(silver_plan.athlete_keys(kept),
                                         ATHLETE_KEYS)
@@ -124,7 +127,9 @@ class RacePipeline:
         return self.warehouse.write(silver_plan.rejected_results(self.table(BRONZE)), REJECTED)
 
     def build_dim_event(self) -> DataFrame:
-        dim = self.warehouse.write(gold_plan.dim_event(self.table(SILVER)), DIM_EVENT)
+        if not self.warehouse.exists(EVENT_KEYS):
+            self.build_silver()
+        dim = self.warehouse.write(gold_plan.dim_event_from_keys(self.table(EVENT_KEYS)), DIM_EVENT)
         self._check_unique(dim, "event_id", DIM_EVENT)
         return dim
 
