@@ -112,32 +112,37 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
                     F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")))
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """column_name, value (as text, NULL kept), num_rows for each value of each column,
-    most frequent first within a column; one scan for all columns."""
+def _value_count_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     stacked = df.select(
         F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
             for c in columns
         ])).alias("t")
     ).select("t.*")
-    counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("num_rows"))
-    return counts.orderBy("column_name", F.desc("num_rows"), F.asc_nulls_first("value"))
+    return stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("num_rows"))
+
+
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """column_name, value (as text, NULL kept), num_rows for each value of each column,
+    most frequent first within a column; one scan for all columns."""
+    return _value_count_rows(df, columns).orderBy("column_name", F.desc("num_rows"), F.asc_nulls_first("value"))
 
 
 def top_values(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
-    """The ``k`` most frequent values of each column (ties broken by value), NULL included."""
+    """The ``k`` most frequent values of each column (ties broken by value), NULL included.
+
+    All columns are counted in one scan and ranked in one window whose literal bound (the
+    largest ``k``) lets Spark keep only that many rows per column in each task before the
+    shuffle; each column's own ``k`` is applied after."""
     from racestar.operators.ranking import top_n_per_group
 
-    counts = value_counts(df, list(limits))
-    parts = []
+    counts = _value_count_rows(df, list(limits))
+    ranked = top_n_per_group(counts, ["column_name"], [F.desc("num_rows"), F.asc_nulls_first("value")],
+                             max(limits.values()), "__r")
+    bound = None
     for c, k in limits.items():
-        parts.append(top_n_per_group(counts.where(F.col("column_name") == c), ["column_name"],
-                                     [F.desc("num_rows"), F.asc_nulls_first("value")], k, "__r"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("column_name", "__r").drop("__r")
+        bound = F.when(F.col("column_name") == c, k) if bound is None else bound.when(F.col("column_name") == c, k)
+    return ranked.where(F.col("__r") <= bound).orderBy("column_name", "__r").drop("__r")
 
 
 def sorted_domain(df: DataFrame, columns: Sequence[str]) -> DataFrame:
