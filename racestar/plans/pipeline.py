@@ -59,6 +59,8 @@ class RacePipeline:
         self.results_path = results_path
         self.countries_path = countries_path
         self.warehouse = Warehouse(spark, root)
+        self._classified: DataFrame | None = None
+        self._bronze_classified: DataFrame | None = None
         self._builders: dict[str, Callable[[], DataFrame]] = {
             BRONZE: self.build_bronze,
             LOOKUP: self.build_country_lookup,
@@ -110,21 +112,31 @@ class RacePipeline:
         return self.warehouse.write(bronze_plan.country_lookup(self.countries()), LOOKUP)
 
     def build_silver(self) -> DataFrame:
-        return self.build_silver_from(self.table(BRONZE))
+        out = self.build_silver_from(self.table(BRONZE))
+        self._bronze_classified = self._classified
+        return out
 
     def build_silver_from(self, raw: DataFrame) -> DataFrame:
         """Clean raw rows into silver: ids are assigned over the kept rows of ``raw``."""
         lookup = self.table(LOOKUP)
-        # Parse once: the key tables and silver all read this staged copy (also a lineage cut,
-        # so a failed join stage never re-runs the parsing).
-        kept = checkpointed(silver_plan.kept_results(raw.select(*RAW_NAMES)))
+        # Parse once: the key tables, silver and the quarantine all read this staged copy
+        # (also a lineage cut, so a failed join stage never re-runs the parsing).
+        self._classified = checkpointed(silver_plan.classified_results(raw.select(*RAW_NAMES)))
+        self._bronze_classified = None
+        kept = silver_plan.kept_from_classified(self._classified)
         events = self.warehouse.write(silver_plan.event_keys(kept), EVENT_KEYS)
         athletes = self.warehouse.write(silver_plan.athlete_keys(kept),
                                         ATHLETE_KEYS)
         return self.warehouse.write(silver_plan.silver_from_keys(kept, events, athletes, lookup), SILVER)
 
     def build_rejected(self) -> DataFrame:
-        return self.warehouse.write(silver_plan.rejected_results(self.table(BRONZE)), REJECTED)
+        """The quarantine of bronze rows silver drops; reuses the rows staged by the silver
+        build of this pipeline when there is one."""
+        if self._bronze_classified is not None:
+            rejected = silver_plan.rejected_from_classified(self._bronze_classified)
+        else:
+            rejected = silver_plan.rejected_results(self.table(BRONZE))
+        return self.warehouse.write(rejected, REJECTED)
 
     def build_dim_event(self) -> DataFrame:
         if not self.warehouse.exists(EVENT_KEYS):

@@ -49,15 +49,49 @@ def kept_results(raw: DataFrame) -> DataFrame:
     ).drop("__upper_country")
 
 
+def drop_reason() -> Column:
+    """Why a parsed row is dropped: 'invalid_units' when the unit pair is not valid (false or
+    undecidable), else 'age_out_of_range' when the age is missing or implausible; NULL for
+    a kept row."""
+    ok_units = F.coalesce(F.col("is_valid") == F.lit(True), F.lit(False))
+    ok_age = F.coalesce(raw_age().between(MIN_AGE, MAX_AGE), F.lit(False))
+    return (F.when(~ok_units, F.lit("invalid_units"))
+            .when(~ok_age, F.lit("age_out_of_range")))
+
+
+def classified_results(raw: DataFrame) -> DataFrame:
+    """Every raw row, parsed, with its drop ``reason`` (NULL when kept) and the normalised
+    code, int age and int birth year kept rows take, next to the raw values that the
+    quarantine keeps. Staging this once serves both silver and the quarantine."""
+    parsed = parsed_results(raw).withColumn("reason", drop_reason())
+    parsed = parsed.withColumn("__upper_country", F.upper("athlete_country"))
+    return parsed.withColumns({
+        "__country": normalize_country(F.col("__upper_country"), upper_first=False),
+        "__age": raw_age().try_cast("int"),
+        "__birth_year": F.col("athlete_year_of_birth").try_cast("int"),
+    }).drop("__upper_country")
+
+
+def kept_from_classified(classified: DataFrame) -> DataFrame:
+    """The kept rows of :func:`classified_results`, shaped as :func:`kept_results`."""
+    kept = classified.where(F.col("reason").isNull())
+    return kept.withColumns({
+        "athlete_country": F.col("__country"),
+        "age_at_event": F.col("__age"),
+        "athlete_year_of_birth": F.col("__birth_year"),
+    }).drop("__country", "__age", "__birth_year", "reason")
+
+
+def rejected_from_classified(classified: DataFrame) -> DataFrame:
+    """The dropped rows of :func:`classified_results`: raw columns unchanged and the reason."""
+    return classified.where(F.col("reason").isNotNull()).select(*RAW_NAMES, "reason")
+
+
 def rejected_results(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Raw rows the silver build drops, with the first reason that drops them; ``carry``
     columns (e.g. delivery lineage) pass through after the reason."""
     parsed = parse_measures(raw)
-    valid = F.col("is_valid") == F.lit(True)
-    reason = (F.when(~F.coalesce(valid, F.lit(False)), F.lit("invalid_units"))
-              .when(~F.coalesce(raw_age().between(MIN_AGE, MAX_AGE), F.lit(False)),
-                    F.lit("age_out_of_range")))
-    return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (parsed.withColumn("reason", drop_reason()).where(F.col("reason").isNotNull())
             .select(*RAW_NAMES, "reason", *(carry or [])))
 
 
