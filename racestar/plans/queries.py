@@ -373,19 +373,14 @@ def silver_with_feed(spark, folder):
 
 def feed_upsert(spark, folder):
     """Merge the cleaned feed into silver in place of a rebuild: matched (event, athlete,
-    year) rows are replaced by the latest delivery, new ones inserted, ids kept stable."""
+    year) rows are replaced by the latest delivery, new ones inserted, ids kept stable, and
+    only the event years the feed touches are rewritten."""
     from racestar.plans.silver import clean_stream_rows
-    from racestar.plans.upsert import upsert_silver
 
     pipe = pipeline_for(spark, folder, variant="upsert")
-    silver = pipe.table(P.SILVER)
     delivered = clean_stream_rows(_feed(spark, folder).select(*RAW_NAMES, "source_file", "arrived_at"),
                                   pipe.table(P.LOOKUP), ["source_file", "arrived_at"])
-    merged, events, athletes = upsert_silver(silver, pipe.table(P.EVENT_KEYS), pipe.table(P.ATHLETE_KEYS),
-                                             delivered)
-    pipe.warehouse.write(events, P.EVENT_KEYS)
-    pipe.warehouse.write(athletes, P.ATHLETE_KEYS)
-    return pipe.warehouse.write(merged, P.SILVER)
+    return pipe.upsert(delivered)
 
 
 # -- further reports -----------------------------------------------------------------------

@@ -78,3 +78,18 @@ def _latest_delivery(keyed: DataFrame) -> DataFrame:
 def _without_matches(silver: DataFrame, winners: DataFrame) -> DataFrame:
     """Silver rows whose merge key no delivered row carries."""
     return _null_safe_join(silver, winners.select(*MERGE_KEY).distinct(), MERGE_KEY, "left_anti")
+
+
+def touched_years(delivered: DataFrame) -> tuple[list[int], bool]:
+    """The event years a delivery carries (one row per year reaches the driver, bounded by
+    the calendar), and whether it has rows without a year."""
+    years = [r[0] for r in delivered.select("year_of_event").distinct().collect()]
+    return sorted(y for y in years if y is not None), any(y is None for y in years)
+
+
+def rows_of_years(df: DataFrame, years: list[int], with_null: bool) -> DataFrame:
+    """Rows of the given event years (a partition filter on a year-partitioned table)."""
+    cond = F.col("year_of_event").isin(*years) if years else F.lit(False)
+    if with_null:
+        cond = cond | F.col("year_of_event").isNull()
+    return df.where(cond)

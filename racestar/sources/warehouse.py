@@ -77,6 +77,21 @@ class Warehouse:
             self._register(layer, table, target, name)
         return self.read(name)
 
+    def overwrite_partitions(self, df: DataFrame, name: str) -> DataFrame:
+        """Replace, in the table's current version, only the partitions that ``df`` has rows
+        for (dynamic partition overwrite); other partitions stay as they are. ``df`` must not
+        read the table itself (stage it first). Returns the table."""
+        parts = self._partition_by.get(name)
+        if not parts:
+            raise ValueError(f"{name} is not partitioned")
+        (df.select(*self._columns[name]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
+         .format("parquet").save(self.path(name)))
+        if self.register:
+            layer, table = self.split(name)
+            self._register(layer, table, self.path(name), name)
+        return self.read(name)
+
     def _register(self, layer: str, table: str, target: str, name: str) -> None:
         """Point ``layer.table`` at the written folder, with the known schema so that no
         schema inference job runs."""

@@ -55,3 +55,41 @@ def test_upsert_replaces_matches_and_inserts_new(spark):
     ])
     assert sorted((r.event_name, r.event_id) for r in ev.collect()) == [("A", 1), ("B", 2), ("C", 3)]
     assert sorted((r.source_athlete_id, r.athlete_id) for r in ath.collect()) == [(10, 1), (20, 2), (30, 3)]
+
+
+def test_feed_upsert_rewrites_only_touched_years(spark, tmp_path):
+    import os
+
+    from racestar.config import RAW_NAMES
+    from racestar.plans import pipeline as P
+    from racestar.plans.pipeline import RacePipeline
+    from racestar.plans.silver import clean_stream_rows
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    pipe = RacePipeline.for_folder(spark, folder, str(tmp_path / "wh"))
+    feed = spark.read.parquet(os.path.join(folder, "result_feed.parquet"))
+    delivered = clean_stream_rows(feed.select(*RAW_NAMES, "source_file", "arrived_at"),
+                                  pipe.table(P.LOOKUP), ["source_file", "arrived_at"])
+    expected, _, _ = upsert_silver(pipe.table(P.SILVER), pipe.table(P.EVENT_KEYS),
+                                   pipe.table(P.ATHLETE_KEYS), delivered)
+
+    pipe.build_silver_by_year()
+    root = pipe.warehouse.path(P.SILVER_BY_YEAR).replace("file:", "")
+    fed_years = {r[0] for r in delivered.select("year_of_event").distinct().collect()}
+
+    def files():
+        out = {}
+        for d in os.listdir(root):
+            if d.startswith("year_of_event="):
+                out[d] = sorted(os.listdir(os.path.join(root, d)))
+        return out
+
+    before = files()
+    merged = pipe.upsert(delivered)
+    after = files()
+    untouched = [d for d in before if d.split("=")[1] not in {str(y) for y in fed_years}]
+    assert untouched and all(before[d] == after[d] for d in untouched)
+    got = sorted(map(tuple, merged.select(*SILVER_COLUMNS).collect()), key=repr)
+    want = sorted(map(tuple, expected.select(*SILVER_COLUMNS).collect()), key=repr)
+    assert got == want
