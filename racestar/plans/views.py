@@ -252,13 +252,20 @@ def event_year_summary(silver: DataFrame) -> DataFrame:
 
 def athlete_conflicts(silver: DataFrame) -> DataFrame:
     """Athletes whose silver rows disagree on birth year, gender or country, with the number
-    of distinct values of each (NULL counted as a value)."""
+    of distinct values of each (NULL counted as a value).
+
+    Rows are first reduced to distinct (athlete, birth year, gender, country) combinations
+    with their row counts, map-side combined, so the distinct counts run over a handful of
+    combinations per athlete instead of expanding every silver row once per column."""
+    attrs = ["athlete_year_of_birth", "athlete_gender", "athlete_country"]
+    combos = silver.groupBy("athlete_id", *attrs).agg(F.count(F.lit(1)).alias("__n"))
+
     def distinct_with_null(c: str):
         return (F.count_distinct(F.col(c))
                 + F.max(F.when(F.col(c).isNull(), F.lit(1)).otherwise(F.lit(0)))).cast("bigint")
 
-    agg = silver.groupBy("athlete_id").agg(
-        F.count(F.lit(1)).alias("num_results"),
+    agg = combos.groupBy("athlete_id").agg(
+        F.sum("__n").cast("bigint").alias("num_results"),
         distinct_with_null("athlete_year_of_birth").alias("birth_years"),
         distinct_with_null("athlete_gender").alias("genders"),
         distinct_with_null("athlete_country").alias("countries"),
