@@ -21,16 +21,6 @@ def strict_date(text: Column) -> Column:
     return F.when(text.rlike(STRICT_DATE_PATTERN), F.try_to_date(text, DATE_FORMAT))
 
 
-def range_texts(text: Column) -> tuple[Column, Column]:
-    """The start and end texts of an abbreviated date range, as column expressions."""
-    pieces = F.split(text, "-")
-    has_dash = F.size(pieces) > 1
-    left = F.regexp_replace(F.get(pieces, 0), r"\.+$", "")
-    right = F.when(has_dash, F.get(pieces, 1))
-    start = _start_text(left, right)
-    return start, F.when(has_dash, right).otherwise(start)
-
-
 def _start_text(left: Column, right: Column) -> Column:
     """A full left side stands; ``dd.MM`` borrows the right's year; anything else borrows the
     right's month and year. A missing piece makes the text NULL."""
