@@ -62,3 +62,12 @@ def test_second_refresh_changes_nothing(spark, tmp_path):
     fact2 = sorted(map(tuple, pipe.table(P.FACT).collect()), key=str)
     assert first == second and fact1 == fact2
     assert spark.table("gold.fct_results").count() == len(fact1)
+
+
+def test_event_dimension_from_keys_equals_distinct_silver_events(spark):
+    from racestar.plans import gold as G
+
+    pipe = q.pipeline_for(spark, data_dir("odd"))
+    a = sorted(map(tuple, G.dim_event(pipe.table(P.SILVER)).collect()), key=repr)
+    b = sorted(map(tuple, G.dim_event_from_keys(pipe.table(P.EVENT_KEYS)).collect()), key=repr)
+    assert a == b
