@@ -71,3 +71,27 @@ def test_event_dimension_from_keys_equals_distinct_silver_events(spark):
     a = sorted(map(tuple, G.dim_event(pipe.table(P.SILVER)).collect()), key=repr)
     b = sorted(map(tuple, G.dim_event_from_keys(pipe.table(P.EVENT_KEYS)).collect()), key=repr)
     assert a == b
+
+
+def test_spread_only_when_the_scan_is_narrow(spark, tmp_path):
+    from racestar.operators.partitioning import file_row_key, spread
+
+    path = str(tmp_path / "wide")
+    spark.range(0, 20000, numPartitions=16).write.parquet(path)
+    wide = spark.read.parquet(path)
+    assert spread(wide, min_partitions=8, key=file_row_key()) is wide
+    narrow = spark.read.parquet(path).coalesce(1)
+    spread_out = spread(narrow, min_partitions=8)
+    assert spread_out.rdd.getNumPartitions() == 8
+    assert sorted(r.id for r in spread_out.collect()) == list(range(20000))
+
+
+def test_leaderboards_limit_each_event_before_the_shuffle(spark):
+    star = q.pipeline_for(spark, data_dir("sf0.001")).star()
+    from racestar.plans.views import distance_fastest_ten_per_event
+
+    text = _plan(distance_fastest_ten_per_event(star))
+    final = text.index("row_number(), 10, Final")
+    exchange = text.index("Exchange hashpartitioning(event_id")
+    partial = text.index("row_number(), 10, Partial")
+    assert final < exchange < partial
