@@ -90,22 +90,27 @@ def rejected_results(spark, folder):
 
 
 def dim_event(spark, folder):
+    """The event dimension: one row per event id (name, distance, unit, type) over all years."""
     return pipeline_for(spark, folder).table(P.DIM_EVENT)
 
 
 def dim_athlete(spark, folder):
+    """The athlete dimension: birth year, gender and country per athlete id, conflicts resolved reproducibly."""
     return pipeline_for(spark, folder).table(P.DIM_ATHLETE)
 
 
 def gold_dim_country(spark, folder):
+    """The country dimension: the silver lookup promoted unchanged (repeated codes stay)."""
     return pipeline_for(spark, folder).table(P.DIM_COUNTRY)
 
 
 def dim_date(spark, folder):
+    """The calendar dimension over silver's span of event dates."""
     return pipeline_for(spark, folder).table(P.DIM_DATE)
 
 
 def fct_results(spark, folder):
+    """The results fact: one row per silver result with date keys and a gapless result id."""
     return pipeline_for(spark, folder).table(P.FACT)
 
 
@@ -115,6 +120,7 @@ def full_refresh(spark, folder):
 
 
 def table_sizes(spark, folder):
+    """Row and column counts of every table the refresh writes."""
     pipe = pipeline_for(spark, folder)
     return profiling.table_sizes({name: pipe.table(name) for name in P.REFRESH_TABLES})
 
@@ -165,6 +171,7 @@ NUMERIC_RAW = ["year_of_event", "event_number_of_finishers", "athlete_year_of_bi
 
 
 def describe_columns(spark, folder):
+    """Count, mean, sample standard deviation, min and max of the numeric raw columns."""
     return profiling.describe_columns(_raw(spark, folder), NUMERIC_RAW)
 
 
@@ -175,43 +182,53 @@ def age_profile(spark, folder):
 
 
 def null_counts(spark, folder):
+    """NULLs per raw column, counted in one scan."""
     return profiling.null_counts(_raw(spark, folder), RAW_NAMES)
 
 
 def distinct_count(spark, folder):
+    """Exact distinct values per raw column, NULL counted as a value."""
     return profiling.distinct_counts(_raw(spark, folder), RAW_NAMES)
 
 
 def approx_distinct_profile(spark, folder):
+    """Approximate distinct non-NULL values per raw column from HLL sketches."""
     return profiling.approx_distinct(_raw(spark, folder), RAW_NAMES)
 
 
 def value_counts(spark, folder):
+    """Rows per silver event type and per gender, most frequent first."""
     return profiling.value_counts(_silver(spark, folder), ["event_type", "athlete_gender"])
 
 
 def top_values(spark, folder):
+    """The 15 most frequent raw country codes and the 30 most frequent distances, as typed."""
     return profiling.top_values(_raw(spark, folder), {"athlete_country": 15, "event_distance_length": 30})
 
 
 def sorted_domain(spark, folder):
+    """Distinct units left in silver, ascending, to confirm only expected units remain."""
     return profiling.sorted_domain(_silver(spark, folder), ["event_distance_unit", "performance_unit"])
 
 
 def distinct_sample(spark, folder):
+    """Up to 30 distinct (start, end) date pairs of silver, for eyeballing date parsing."""
     return profiling.distinct_sample(_silver(spark, folder), ["start_date", "end_date"], 30)
 
 
 def duplicate_results(spark, folder):
+    """Raw rows delivered more than once, with their number of copies."""
     return duplicate_rows(_raw(spark, folder), RAW_NAMES, "copies")
 
 
 def athlete_conflicts(spark, folder):
+    """Athletes whose silver rows disagree on birth year, gender or country."""
     return views.athlete_conflicts(_silver(spark, folder))
 
 
 # -- audits --------------------------------------------------------------------------------
 def audit_row_counts(spark, folder):
+    """Row counts of source against bronze and of silver against the fact."""
     pipe = pipeline_for(spark, folder)
     return audits.audit_row_counts({
         "source_vs_bronze": (pipe.source(), pipe.table(P.BRONZE)),
@@ -220,30 +237,37 @@ def audit_row_counts(spark, folder):
 
 
 def audit_columns(spark, folder):
+    """Bronze columns against the 13 expected ones, with each column's filled rows."""
     return audits.audit_columns(spark, pipeline_for(spark, folder).table(P.BRONZE), RAW_NAMES)
 
 
 def audit_validity(spark, folder):
+    """Raw rows whose unit pair is valid, invalid or undecidable."""
     return audits.audit_validity(_raw(spark, folder))
 
 
 def audit_attrition(spark, folder):
+    """Rows surviving each cleaning stage, the rows each stage drops and the share kept."""
     return audits.audit_attrition(spark, _raw(spark, folder), _silver(spark, folder))
 
 
 def audit_null_pattern(spark, folder):
+    """Whether each silver row fills exactly the measure its event type calls for."""
     return audits.audit_null_pattern(_silver(spark, folder))
 
 
 def audit_lookup_coverage(spark, folder):
+    """Silver country codes that found no country name, with their row counts."""
     return audits.audit_lookup_coverage(_silver(spark, folder))
 
 
 def audit_null_dates(spark, folder):
+    """Share of silver rows without start or end date, against the 0.1% threshold."""
     return audits.audit_null_dates(_silver(spark, folder))
 
 
 def audit_primary_keys(spark, folder):
+    """Rows against distinct keys for each dimension."""
     star = _star(spark, folder)
     return audits.audit_primary_keys([
         ("dim_event", "event_id", star.dim_event),
@@ -254,6 +278,7 @@ def audit_primary_keys(spark, folder):
 
 
 def audit_foreign_keys(spark, folder):
+    """Fact rows whose keys match no dimension row, per key (NULL date keys excused)."""
     star = _star(spark, folder)
     return audits.audit_foreign_keys(star.fact, [
         ("event_id", star.dim_event, "event_id", True),
@@ -266,82 +291,102 @@ def audit_foreign_keys(spark, folder):
 
 # -- views and analytics -------------------------------------------------------------------
 def distance_fastest_ten_per_event(spark, folder):
+    """View: the ten fastest results of every fixed-distance event."""
     return _view(spark, folder, "distance_fastest_ten_per_event")
 
 
 def distance_avg_time_by_age_group(spark, folder):
+    """View: mean finish time per age band over fixed-distance events."""
     return _view(spark, folder, "distance_avg_time_by_age_group")
 
 
 def time_longest_ten_per_event(spark, folder):
+    """View: the ten longest distances of every fixed-time event."""
     return _view(spark, folder, "time_longest_ten_per_event")
 
 
 def time_avg_distance_by_age_group(spark, folder):
+    """View: mean distance per age band over fixed-time events."""
     return _view(spark, folder, "time_avg_distance_by_age_group")
 
 
 def multiday_longest_ten(spark, folder):
+    """View: the ten longest multi-day distances."""
     return _view(spark, folder, "multiday_longest_ten")
 
 
 def multiday_results_by_country(spark, folder):
+    """View: multi-day results, mean and longest distance per country."""
     return _view(spark, folder, "multiday_results_by_country")
 
 
 def results_per_year(spark, folder):
+    """View: results per start year and event type."""
     return _view(spark, folder, "results_per_year")
 
 
 def results_by_country(spark, folder):
+    """View: results and distinct athletes per country."""
     return _view(spark, folder, "results_by_country")
 
 
 def monthly_event_stats(spark, folder):
+    """Months with events, mean distinct events per month and the busiest month."""
     return views.monthly_event_stats(_star(spark, folder))
 
 
 def avg_time_by_gender(spark, folder):
+    """Mean finish time in hours per gender over 100 km events."""
     return views.avg_time_by_gender(_star(spark, folder))
 
 
 def top_countries_24h(spark, folder):
+    """The five countries with the longest single 24-hour result."""
     return views.top_countries_24h(_star(spark, folder))
 
 
 def results_wide(spark, folder):
+    """The fact joined to its event, athlete and country dimensions, one wide row per result."""
     return views.results_wide(_star(spark, folder))
 
 
 def orphan_results(spark, folder):
+    """Fact rows whose country code matches no country."""
     return views.orphan_country_results(_star(spark, folder))
 
 
 def event_year_summary(spark, folder):
+    """Per event and year: results and the winning performance."""
     return views.event_year_summary(_silver(spark, folder))
 
 
 def approx_unique_athletes(spark, folder):
+    """Results and HLL-estimated distinct athletes per country."""
     return views.approx_unique_athletes(_star(spark, folder))
 
 
 def finish_time_quantiles(spark, folder):
+    """Approximate median and 90th percentile finish time per age band."""
     return views.finish_time_quantiles(_star(spark, folder))
 
 
 def report_kpis(spark, folder):
+    """Dashboard headline figures for 2000-2022 distance and time events."""
     return reports.report_kpis(_star(spark, folder))
 
 
 def report_growth(spark, folder):
+    """Dashboard yearly results and distinct events for 2000-2022."""
     return reports.report_growth(_star(spark, folder))
 
 
 def report_demographics(spark, folder):
+    """Dashboard results by gender and by age band for 2000-2022."""
     return reports.report_demographics(_star(spark, folder))
 
 
 def report_geography(spark, folder):
+    """Dashboard top fifteen countries and totals per continent for 2000-2022."""
     return reports.report_geography(_star(spark, folder))
 
 
