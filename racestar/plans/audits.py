@@ -19,13 +19,22 @@ def _count(df: DataFrame, alias: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(alias))
 
 
+def _side_by_side(counts: dict[str, DataFrame]) -> DataFrame:
+    """One row holding each named single-row count as a column (tagged union, one aggregate)."""
+    tagged = None
+    for name, df in counts.items():
+        one = df.select(F.lit(name).alias("__name"), F.col(df.columns[0]).cast("bigint").alias("__n"))
+        tagged = one if tagged is None else tagged.unionByName(one)
+    return tagged.agg(*[F.max(F.when(F.col("__name") == n, F.col("__n"))).alias(n) for n in counts])
+
+
 def audit_row_counts(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """One row per named (left, right) pair: both row counts and whether they match."""
     frames = []
     for check, (left, right) in pairs.items():
-        frames.append(_count(left, "left_rows").crossJoin(_count(right, "right_rows"))
-                      .select(F.lit(check).alias("check"), "left_rows", "right_rows",
-                              (F.col("left_rows") == F.col("right_rows")).alias("matches")))
+        both = _side_by_side({"left_rows": _count(left, "n"), "right_rows": _count(right, "n")})
+        frames.append(both.select(F.lit(check).alias("check"), "left_rows", "right_rows",
+                                  (F.col("left_rows") == F.col("right_rows")).alias("matches")))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -61,11 +70,17 @@ def audit_attrition(spark: SparkSession, raw: DataFrame, silver: DataFrame) -> D
     rows each stage loses and its share of the first stage. One scan of the raw rows."""
     parsed = parse_measures(raw)
     valid = F.col("is_valid") == F.lit(True)
-    stages = parsed.agg(
+    raw_counts = parsed.agg(
         F.count(F.lit(1)).alias("bronze"),
         F.count_if(F.coalesce(valid, F.lit(False))).alias("valid_units"),
         F.count_if(F.coalesce(keep_condition(), F.lit(False))).alias("valid_age"),
-    ).crossJoin(_count(silver, "silver"))
+    )
+    stages = _side_by_side({
+        "bronze": raw_counts.select("bronze"),
+        "valid_units": raw_counts.select("valid_units"),
+        "valid_age": raw_counts.select("valid_age"),
+        "silver": _count(silver, "silver"),
+    })
     rows = stages.select(F.explode(F.array(
         F.struct(F.lit("bronze").alias("stage"), F.lit(1).alias("stage_order"), F.col("bronze").alias("num_rows")),
         F.struct(F.lit("valid_units").alias("stage"), F.lit(2).alias("stage_order"),

@@ -20,6 +20,7 @@ from racestar.functions.measures import parse_measures as parse_measure_columns
 from racestar.functions.codes import normalize_country
 from racestar.operators import profiling
 from racestar.operators.dedup import duplicate_rows
+from racestar.operators.joins import bounded_broadcast
 from racestar.plans import audits, pipeline as P, reports, views
 from racestar.plans.bronze import read_raw_results
 from racestar.plans.silver import raw_age
@@ -152,7 +153,7 @@ def country_code_mapping(spark, folder):
                     .distinct().withColumn("__known", F.lit(True)))
     per_code = (_raw(spark, folder).groupBy("athlete_country").agg(F.count(F.lit(1)).alias("num_rows"))
                 .withColumn("normalized_code", normalize_country("athlete_country")))
-    joined = per_code.join(F.broadcast(lookup_codes),
+    joined = per_code.join(bounded_broadcast(lookup_codes),
                            per_code["normalized_code"] == lookup_codes["country_code"], "left")
     return joined.select("athlete_country", "normalized_code",
                          F.coalesce("__known", F.lit(False)).alias("mapped"), "num_rows")

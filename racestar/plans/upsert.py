@@ -27,10 +27,10 @@ def extend_keys(existing: DataFrame, candidates: DataFrame, key_cols: list[str],
     cand = candidates.select(*key_cols).distinct()
     cond = [cand[c].eqNullSafe(renamed[f"__e_{c}"]) for c in key_cols]
     new = cand.join(renamed, cond, "left_anti")
-    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("__top"))
+    # One scalar (the largest id in use) comes back to the driver.
+    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
     numbered = dense_ids(new, key_cols, "__new_id", materialize=materialize)
-    shifted = numbered.crossJoin(F.broadcast(top)).select(
-        *key_cols, (F.col("__new_id") + F.col("__top")).cast("bigint").alias(id_col))
+    shifted = numbered.select(*key_cols, (F.col("__new_id") + F.lit(top)).cast("bigint").alias(id_col))
     return existing.select(*key_cols, id_col).unionByName(shifted)
 
 
