@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import pandas as pd
 import pyarrow as pa
@@ -20,25 +21,29 @@ from pyspark.sql import functions as F
 from racestar.llm.text import documents_view
 from racestar.operators.staging import Staging
 
-#: A sentence ends after a full stop, question or exclamation mark before white space, or at a line
-#: break; what runs on without one is cut after this many words.
-LONGEST = 16
+WORD = re.compile(r"\S+")
+#: One word in this many ends a stretch without punctuation.
+CUT_EVERY = 12
 
 
 def sentences(text: str) -> list[tuple[int, int]]:
-    """Start and end of every sentence, white space between them left out."""
-    spans, start, count, end = [], None, 0, 0
-    for word in re.finditer(r"\S+", text):
-        if start is not None and (count == LONGEST or "\n" in text[end:word.start()]):
+    """Start and end of every sentence or part of one, white space between them left out.
+
+    Parts end at punctuation, at a line break, and after words picked by a checksum. Where a passage
+    is cut thus depends on its own words alone, and two copies are cut alike from early on,
+    whatever stands before them."""
+    spans, start, end = [], -1, 0
+    for word in WORD.finditer(text):
+        if start < 0:
+            start = word.start()
+        elif "\n" in text[end:word.start()]:
             spans.append((start, end))
-            start = None
-        if start is None:
-            start, count = word.start(), 0
-        end, count = word.end(), count + 1
-        if text[end - 1] in ".!?":
+            start = word.start()
+        end = word.end()
+        if text[end - 1] in ".!?,;:" or not crc32(word[0].encode("utf-8", "replace")) % CUT_EVERY:
             spans.append((start, end))
-            start = None
-    if start is not None:
+            start = -1
+    if start >= 0:
         spans.append((start, end))
     return spans
 
@@ -69,7 +74,7 @@ def without(text: str, runs: list[dict]) -> str:
     return "".join([*kept, text[upto:]])
 
 
-def drop_repeated_passages(docs: DataFrame, least_words: int = 30,
+def drop_repeated_passages(docs: DataFrame, least_words: int = 25,
                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every repeated passage of ``least_words`` words or more left only where it comes
     first (smallest id, then position), and ``removed_sentences``, how many a text lost.
