@@ -36,9 +36,17 @@ class Staging:
         return os.path.join(self.root, f"{name}-{uuid.uuid4().hex[:8]}")
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` once and return it as read back from storage."""
+        """Write ``df`` once and return it as read back from storage.
+
+        What was shuffled to make it is freed right away: later steps read the table instead."""
         path = self.path("table")
-        df.write.parquet(path)
+        free = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+        before = self.spark.conf.get(free, "false")
+        self.spark.conf.set(free, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(free, before)
         kept = self.spark.read.schema(df.schema).parquet(path)
         self._paths[id(kept)] = path
         return kept
