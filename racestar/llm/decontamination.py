@@ -107,7 +107,9 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, slop: int
             F.flatten(F.transform("suspects", compare(w))),
             lambda hit: F.struct(hit["item_id"].alias("item_id"), hit["start"].alias("start"),
                                  hit["length"].alias("length"), hit["exact"].alias("exact")))).alias("passages")))
-    return view.join(suspects, "doc_id", "left").select("doc_id", checked.alias("c")).select("doc_id", "c.*")
+    # Suspects grow with the corpus, so they are never sent to all executors.
+    joined = view.join(suspects.hint("merge"), "doc_id", "left")
+    return joined.select("doc_id", checked.alias("c")).select("doc_id", "c.*")
 
 
 def contamination(passages: DataFrame, least_share: float = 0.05) -> DataFrame:
