@@ -104,24 +104,25 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _sets(batches: Iterator[pa.RecordBatch], size: int, similarity: float) -> Iterator[pa.RecordBatch]:
-    signatures = Signatures(similarity)
+def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(hashes, size) for hashes in array_rows(batch.column("hashes"))]
         sketches = np.array([parity_sketch(s) for s in sets], np.int64).reshape(-1, len(SKETCH))
         # Sets of one size with one sum of scrambled elements are the same set.
         same = np.array([int(mix(s).sum(dtype=np.uint64)) for s in sets], np.uint64).view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(same),
-             *map(pa.array, sketches.T), pa.array([signatures.of(s).view(np.int64) for s in sets], pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "same", *SKETCH, "signatures"])
+            [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(same), *map(pa.array, sketches.T)],
+            ["doc_id", "n_shingles", "same", *SKETCH])
 
 
-def _shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _arrays(batches: Iterator[pa.RecordBatch], size: int, similarity: float | None) -> Iterator[pa.RecordBatch]:
+    """Every document's shingles, or with a similarity its signatures."""
+    signatures = Signatures(similarity) if similarity else None
     for batch in batches:
-        sets = [shingle_set(hashes, size).view(np.int64) for hashes in array_rows(batch.column("hashes"))]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
-                                         ["doc_id", "shingles"])
+        sets = [shingle_set(hashes, size) for hashes in array_rows(batch.column("hashes"))]
+        values = [(signatures.of(s) if signatures else s).view(np.int64) for s in sets]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.list_(pa.int64()))],
+                                         ["doc_id", "values"])
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8,
@@ -135,23 +136,29 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     repeated row."""
     staging = Staging(docs.sparkSession)
     view = documents_view(docs, id_col, text_col)
-    hashed = view.select("doc_id", word_hashes(ascii_lower(F.col("text")), SPACED_WORDS).alias("hashes"))
+    hashes = word_hashes(ascii_lower(F.col("text")), SPACED_WORDS).alias("hashes")
     kind = view.schema["doc_id"].dataType.simpleString()
-    sets = staging.keep(hashed.mapInArrow(
-        lambda batches: _sets(batches, shingle_words, similarity),
-        f"doc_id {kind}, n_shingles bigint, same bigint, {', '.join(f'{s} bigint' for s in SKETCH)}, signatures array<bigint>"))
+    sets = staging.keep(view.select("doc_id", hashes).mapInArrow(
+        lambda batches: _sketches(batches, shingle_words),
+        f"doc_id {kind}, n_shingles bigint, same bigint, {', '.join(f'{s} bigint' for s in SKETCH)}"))
+
+    def arrays_of(ids: DataFrame, signatures: bool) -> DataFrame:
+        """(doc_id, values) for the documents in ``ids``, whose number grows with the corpus."""
+        chosen = view.join(ids.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        return staging.keep(chosen.select("doc_id", hashes).mapInArrow(
+            lambda batches: _arrays(batches, shingle_words, similarity if signatures else None),
+            f"doc_id {kind}, values array<bigint>"))
 
     # Equal sets first: the document with the smallest id stands for all of them.
     filled = sets.where("n_shingles > 0")
     equal = filled.groupBy("n_shingles", "same").agg(F.min("doc_id").alias("one"))
-    ones = equal.select(F.col("one").alias("doc_id"))
-    signed = (filled.select("doc_id", "signatures").join(ones, "doc_id", "left_semi").distinct()
-              .select("doc_id", F.explode("signatures").alias("signature")))
+    signatures = arrays_of(equal.select(F.col("one").alias("doc_id")), signatures=True)
+    signed = signatures.select("doc_id", F.explode("values").alias("signature"))
     met = staging.keep(signed.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1"))
-    sketched = filled.select("doc_id", "n_shingles", *SKETCH).distinct()
-    shared = staging.keep(signed.join(met, "signature"))
-    staging.drop(met)
+    shared = staging.keep(signed.join(met.hint("merge"), "signature"))
+    staging.drop(met, signatures)
 
+    sketched = filled.select("doc_id", "n_shingles", *SKETCH).dropDuplicates(["doc_id"])
     central = shared.groupBy("doc_id").agg(F.sum("n").alias("central")).join(sketched, "doc_id")
     central = staging.keep(central)
     members = staging.keep(shared.select("doc_id", "signature").join(central, "doc_id"))
@@ -160,10 +167,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         F.struct(F.col("doc_id").alias("hub"), F.col("n_shingles").alias("hub_n"), *[F.col(s).alias(f"hub_{s}") for s in SKETCH]),
         F.struct("central", "doc_id")).alias("h")).select("signature", "h.*"))
 
-    shingles = staging.keep(
-        hashed.join(central.select("doc_id"), "doc_id", "left_semi")
-        .mapInArrow(lambda batches: _shingles(batches, shingle_words), f"doc_id {kind}, shingles array<bigint>")
-        .dropDuplicates(["doc_id"]))
+    shingles = arrays_of(central.select("doc_id"), signatures=False)
 
     def may_link(left: list[Column], right: list[Column]) -> Column:
         differ = sum((F.bit_count(a.bitwiseXOR(b)) for a, b in zip(left[1:], right[1:])), F.lit(0))
@@ -172,7 +176,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are similar enough."""
-        a, b = (shingles.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
+        a, b = (shingles.select(F.col("doc_id").alias(x), F.col("values").alias(f"{x}_set")) for x in "ab")
         both = pairs.join(a, "a").join(b, "b")
         common = F.size(F.array_intersect("a_set", "b_set"))
         limit = F.lit(f"{similarity:.6f}").cast("decimal(10,6)")
