@@ -21,7 +21,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +30,12 @@ from racestar.llm.text import documents_view
 from racestar.operators.staging import Staging
 
 #: How the byte-level tokenizer cuts a text before merging; no merge reaches beyond a cut.
-CUTS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+BLANK = r"\p{IsWhite_Space}"
+CUTS = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{BLANK}\p{{L}}\p{{N}}]+|{BLANK}+(?![^{BLANK}])|{BLANK}+"
+#: Scripts in which all Unicode versions agree about letters and digits. Other texts are cut by the tokenizer.
+SETTLED = r"^[\x{0}-\x{5FF}\x{2000}-\x{206F}\x{20AC}]*$"
 REMEMBERED = 400_000  # pieces of text per task
+TOGETHER = 1000  # documents
 
 
 def storage(path: str) -> tuple[pa.fs.FileSystem, str]:
@@ -42,28 +45,47 @@ def storage(path: str) -> tuple[pa.fs.FileSystem, str]:
 
 
 class Encoder:
-    """Encodes whole texts as the tokenizer in ``definition`` does, remembering pieces of text."""
+    """Token ids of texts that were cut where the tokenizer cuts them. Every distinct piece is encoded by
+    the tokenizer once and remembered."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        cutter = str(self.tokenizer.pre_tokenizer)
-        self.by_piece = "ByteLevel(add_prefix_space=False" in cutter and "use_regex=True" in cutter \
-            and self.tokenizer.normalizer is None
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        if not self.by_piece or any(token in text for token in self.special):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        pieces, known = CUTS.findall(text), self.known
-        new = [piece for piece in set(pieces) if piece not in known]
+        self.known: dict[str, np.ndarray] = {}
+
+    def encode_pieces(self, pieces: pa.ListArray) -> Iterator[np.ndarray]:
+        """The ids of each row's pieces, end to end."""
+        flat = pieces.flatten().dictionary_encode()
+        distinct = flat.dictionary.to_pylist()
+        new = [piece for piece in distinct if piece not in self.known]
         if new:
-            if len(known) >= REMEMBERED:
-                known.clear()
-                new = list(set(pieces))
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known.clear()
+                new = distinct
             for piece, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = encoded.ids
-        return [token for piece in pieces for token in known[piece]]
+                self.known[piece] = np.array(encoded.ids, np.uint32)
+        ids = [self.known[piece] for piece in distinct]
+        lengths = np.array([len(x) for x in ids], np.int64)
+        begins = np.cumsum(lengths) - lengths
+        which = flat.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(lengths[which])])
+        # The n-th id of a piece lies n places after the piece's first one.
+        places = np.repeat(begins[which] - ends[:-1], lengths[which]) + np.arange(ends[-1])
+        tokens = np.concatenate([np.empty(0, np.uint32), *ids])[places]
+        rows = ends[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()]
+        for start, end in zip(rows[:-1], rows[1:]):
+            yield tokens[start:end]
+
+
+def cut_texts(docs: DataFrame, definition: str) -> DataFrame:
+    """(doc_id, pieces, whole): a text's pieces, or the text itself where only the tokenizer can tell."""
+    tokenizer = Tokenizer.from_str(definition)
+    cutter = str(tokenizer.pre_tokenizer)
+    plain = F.lit(tokenizer.normalizer is None and cutter.startswith("ByteLevel(add_prefix_space=False")
+                  and "use_regex=True" in cutter) & F.col("text").rlike(SETTLED)
+    for token in tokenizer.get_added_tokens_decoder().values():
+        plain &= ~F.contains("text", F.lit(token.content))
+    return docs.select("doc_id", F.when(plain, F.regexp_extract_all("text", F.lit(CUTS), F.lit(0))).alias("pieces"),
+                       F.when(~plain, F.col("text")).alias("whole"))
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = 0,
@@ -77,7 +99,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         definition = file.read()
     width = 2 if max(end_id + 1, Tokenizer.from_str(definition).get_vocab_size()) <= 2**16 else 4
     view = documents_view(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("bigint"))
-    ordered = view.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = cut_texts(view.repartitionByRange("doc_id").sortWithinPartitions("doc_id"), definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -87,11 +109,15 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         encoder, starts, ids = Encoder(definition), [0], []
         with files.open_output_stream(path + ".ids") as out:
             for batch in batches:
-                ids.append(batch.column("doc_id").to_numpy())
-                for text in batch.column("text"):
-                    tokens = np.array([*encoder.encode(text.as_py() or ""), end_id], f"<u{width}")
-                    out.write(tokens.tobytes())
-                    starts.append(starts[-1] + len(tokens))
+                for start in range(0, batch.num_rows, TOGETHER):
+                    part = batch.slice(start, TOGETHER)
+                    ids.append(part.column("doc_id").to_numpy())
+                    encoded = encoder.encode_pieces(part.column("pieces"))
+                    for tokens, whole in zip(encoded, part.column("whole").to_pylist()):
+                        if whole:
+                            tokens = encoder.tokenizer.encode(whole, add_special_tokens=False).ids
+                        out.write(np.append(tokens, end_id).astype(f"<u{width}").tobytes())
+                        starts.append(starts[-1] + len(tokens) + 1)
         with files.open_output_stream(path + ".idx") as out:
             out.write(np.array(starts, "<i8").tobytes() + np.concatenate([np.empty(0, np.int64), *ids]).astype("<i8").tobytes())
         yield pa.RecordBatch.from_pydict({"part": pa.array([task.partitionId()], pa.int32()), "file": [name],
