@@ -18,7 +18,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -34,7 +33,7 @@ SPACE = "▁"
 LONGEST = 16  # characters of the longest piece
 #: A word with the blanks before it. Longer runs are cut here, which only bars pieces across the cut.
 WORDS = re.compile(f"{SPACE}{{0,16}}[^{SPACE}]{{1,48}}|{SPACE}{{1,16}}")
-BATCH = 1_000_000  # characters worked on at once
+BATCH = 2_000_000  # characters worked on at once
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,6 +59,8 @@ class PieceTable:
         hashes = np.array([self.hash(self.model.id_to_piece(i)) for i in plain], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(plain)[order]
+        self.maybe = np.zeros(2**20, bool)  # by the first 20 bits: most runs of characters are no piece
+        self.maybe[hashes >> np.uint64(44)] = True
         scores = np.array([self.model.get_score(i) for i in plain])[order]
         ranks = scores.max() - scores + 10
         self.logs = -np.log(ranks) - np.log((1 / ranks).sum())
@@ -72,14 +73,19 @@ class PieceTable:
             value = (value * int(BASE) + ord(letter) + 1) % 2**64
         return value
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Where each hash is in the table, or -1."""
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at, -1)
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are pieces, and where those are in the table."""
+        likely = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
+        at = np.minimum(np.searchsorted(self.hashes, hashes[likely]), len(self.hashes) - 1)
+        right = self.hashes[at] == hashes[likely]
+        return likely[right], at[right]
 
 
 class Lattice:
-    """The pieces that can follow at each character of some words, with conditional probabilities."""
+    """All pieces that fit somewhere in some words, as links from character to character.
+
+    A character's links lie side by side. ``logs`` are their log-probabilities given that a way
+    passes there, over all ways from there to the word's end."""
 
     def __init__(self, words: list[str], table: PieceTable):
         lengths = np.array([len(word) for word in words], np.int64)
@@ -87,36 +93,48 @@ class Lattice:
         letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
         size = len(letters)
         left = np.repeat(self.starts[1:], lengths) - np.arange(size)  # characters to the word's end
-        self.pieces = np.full((size, LONGEST), -1, np.int32)
-        logs = np.full((size, LONGEST), -np.inf)
-        running = np.zeros(size, np.uint64)
+        begins, sizes, pieces, logs = [], [], [], []
+        at, running = np.arange(size), np.zeros(size, np.uint64)
         for length in range(1, LONGEST + 1):
-            at = np.flatnonzero(left >= length)
-            if not len(at):
-                break
-            running[at] = running[at] * BASE + letters[at + length - 1] + np.uint64(1)
-            found = table.find(running[at])
-            hit = found >= 0
-            self.pieces[at[hit], length - 1] = table.ids[found[hit]]
-            logs[at[hit], length - 1] = table.logs[found[hit]]
-        spelt = self.pieces[:, 0] < 0
-        self.pieces[spelt, 0] = -2 - letters[spelt].astype(np.int64)
-        logs[spelt, 0] = table.spelt
-        # Backwards: the log of the sum over all ways from a character to its word's end.
-        order = np.argsort(left, kind="stable")
-        bounds = np.searchsorted(left[order], np.arange(1, (left.max() if size else 0) + 2))
-        after = np.zeros(size + LONGEST + 1)
+            fits = left[at] >= length
+            at, running = at[fits], running[fits]
+            running = running * BASE + letters[at + (length - 1)] + np.uint64(1)
+            hit, found = table.find(running)
+            begins.append(at[hit])
+            sizes.append(np.full(len(hit), length))
+            pieces.append(table.ids[found])
+            logs.append(table.logs[found])
+            if length == 1:
+                spelt = np.setdiff1d(np.arange(size), at[hit], assume_unique=True)
+                begins.append(spelt)
+                sizes.append(np.ones(len(spelt), np.int64))
+                pieces.append(-2 - letters[spelt].astype(np.int64))
+                logs.append(np.full(len(spelt), table.spelt))
+        begin, length, piece, log = map(np.concatenate, (begins, sizes, pieces, logs))
+        # From the words' ends backwards, so that what follows a link is known when its turn comes.
+        order = np.argsort(left[begin] * size + begin, kind="stable")
+        begin, self.lengths, self.pieces, log = begin[order], length[order], piece[order], log[order]
+        first = np.flatnonzero(np.diff(begin, prepend=-1))
+        self.first = np.zeros(size, np.int64)
+        self.first[begin[first]] = first
+        self.rank = np.zeros(size, np.int64)
+        self.rank[begin[first]] = np.arange(len(first))
+        self.count = np.zeros(size, np.int64)
+        self.count[begin[first]] = np.diff(first, append=len(begin))
+        after = np.zeros(size + 1)
+        rests = left[begin]
+        bounds = np.searchsorted(rests, np.arange(1, (rests[-1] if size else 0) + 2))
         for rest, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]), 1):
-            at = order[a:b]
-            for length in range(1, min(rest, LONGEST) + 1):
-                if length < rest:
-                    logs[at, length - 1] += after[at + length]
-            top = logs[at].max(axis=1)
-            after[at] = top + np.log(np.exp(logs[at] - top[:, None]).sum(axis=1))
-            logs[at] -= after[at][:, None]
-        self.logs = logs
-        self.upto = np.cumsum(np.exp(logs), axis=1)
-        self.upto[:, -1] = 2.0  # rounding must not leave a gap at the end
+            ends = begin[a:b] + self.lengths[a:b]
+            log[a:b] += np.where(self.lengths[a:b] < rest, after[np.minimum(ends, size)], 0.0)
+            heads = np.flatnonzero(np.diff(begin[a:b], prepend=-1))
+            top = np.maximum.reduceat(log[a:b], heads)
+            spans = np.diff(heads, append=b - a)
+            total = top + np.log(np.add.reduceat(np.exp(log[a:b] - np.repeat(top, spans)), heads))
+            after[begin[a:b][heads]] = total
+            log[a:b] -= np.repeat(total, spans)
+        self.logs = np.minimum(log, 0.0)
+        self.upto = np.cumsum(np.exp(log))  # grows by 1 from character to character
 
     def draw(self, words: np.ndarray, keys: np.ndarray, draw: int) -> "Ways":
         """One way for each word at random, all in one row."""
@@ -124,131 +142,143 @@ class Lattice:
         active, steps = np.arange(len(words)), []
         while len(active):
             here = at[active]
-            length = (self.upto[here] < uniform(keys[active], draw, len(steps))[:, None]).sum(axis=1)
-            # Never a piece that isn't there, whatever rounding does.
-            length = np.where(self.pieces[here, length] == -1, np.argmax(self.logs[here], axis=1), length)
-            steps.append((active, here, length))
-            at[active] = here + length + 1
+            link, last = self.first[here], self.first[here] + self.count[here] - 1
+            luck, short = self.rank[here] + uniform(keys[active], draw, len(steps)), np.arange(len(here))
+            while len(short):  # a character has few links
+                short = short[(self.upto[link[short]] < luck[short]) & (link[short] < last[short])]
+                link[short] += 1
+            steps.append((active, link))
+            at[active] = here + self.lengths[link]
             active = active[at[active] < end[active]]
         counts = np.zeros(len(words) + 1, np.int64)
-        for which, _, _ in steps:
+        for which, _ in steps:
             counts[which + 1] += 1
         begins = np.cumsum(counts)
-        places, lengths = np.empty(begins[-1], np.int64), np.empty(begins[-1], np.int64)
-        for step, (which, here, length) in enumerate(steps):
-            places[begins[which] + step] = here
-            lengths[begins[which] + step] = length
-        return Ways(places, lengths, begins)
+        links = np.empty(begins[-1], np.int64)
+        for step, (which, link) in enumerate(steps):
+            links[begins[which] + step] = link
+        return Ways(links, begins)
 
 
 @dataclass
 class Ways:
-    """A way through the lattice for each of several words: where every piece begins, its length less
-    one, and where each word's pieces begin."""
+    """A way through the lattice for each of several words: its links, and where each word's begin."""
 
-    places: np.ndarray
-    lengths: np.ndarray
+    links: np.ndarray
     begins: np.ndarray
 
     def words(self, first: int, last: int) -> "Ways":
         """Those of the words from ``first`` up to ``last``."""
         a, b = self.begins[first], self.begins[last]
-        return Ways(self.places[a:b], self.lengths[a:b], self.begins[first:last + 1] - a)
-
-
-def follow(ways: list[Ways]) -> Ways:
-    """All of them in a row."""
-    shifts = accumulate((len(w.places) for w in ways), initial=0)
-    return Ways(np.concatenate([w.places for w in ways]), np.concatenate([w.lengths for w in ways]),
-                np.concatenate([[0], *[w.begins[1:] + shift for w, shift in zip(ways, shifts)]]))
+        return Ways(self.links[a:b], self.begins[first:last + 1] - a)
 
 
 @dataclass
 class Found:
-    """A sampled way, and the sets that its discovery leaves: one per piece from ``first`` on."""
+    """A sampled way, and the sets of ways that its discovery leaves: one per piece, of those that
+    agree up to there and then differ."""
 
     way: Ways
     log_prob: float
-    before: np.ndarray  # log-probability of all pieces before each one
-    taken: dict[int, list[int]]  # lengths at a piece that earlier samples took, besides this one's
-    scores: np.ndarray  # of the best member of each set
-
-
-def search(lattice: Lattice, draws: list[Ways], words: np.ndarray, key: np.uint64) -> tuple[list[Found], float]:
-    """The best ``len(draws)`` ways through a text's lattice under Gumbel noise, fewer if there are no more;
-    and the noisy score of the next one."""
-    def found(way: Ways, number: int, score: float, first: int, taken: list[int]) -> Found:
-        logs = np.minimum(lattice.logs[way.places, way.lengths], 0.0)
-        upto = np.concatenate([[0.0], np.cumsum(logs)])
-        used = np.exp(logs)
-        if taken:
-            used[first] += np.exp(lattice.logs[way.places[first], taken]).sum()
-        rest = 1 - used
-        with np.errstate(divide="ignore"):
-            mass = upto[:-1] + np.log(np.where(rest > 1e-9, rest, 0.0))
-            noise = np.log(-np.log(uniform(np.full(len(logs), key), 1000 + number, np.arange(len(logs)))))
-        scores = -np.logaddexp(-score, noise - mass)
-        scores[:first] = -np.inf
-        return Found(way, float(upto[-1]), upto, {first: taken}, scores)
-
-    start = -np.log(-np.log(float(uniform(key, 999)[0])))
-    samples = [found(draws[0], 0, start, 0, [])]
-    for number in range(1, len(draws) + 1):
-        best = [float(s.scores.max(initial=-np.inf)) for s in samples]
-        score = max(best)
-        if number == len(draws) or score == -np.inf:
+    scores: np.ndarray  # noisy score of each set's best member
+    taken: dict[int, list[int]]  # links at a piece that earlier samples took
+
+
+def leave_sets(logs: np.ndarray, upto: np.ndarray, taken: np.ndarray, noise: np.ndarray, score: np.ndarray | float) -> np.ndarray:
+    """The noisy score of the best way in each set that a sample with these pieces leaves.
+
+    ``upto`` is the log-probability of the pieces before each one, ``taken`` the share of its
+    alternatives that is used up besides the piece itself. Scores are Gumbel variables below
+    ``score``, that of the sample."""
+    rest = 1 - np.exp(logs) - taken
+    with np.errstate(divide="ignore"):
+        mass = upto + np.log(np.where(rest > 1e-9, rest, 0.0))
+    return -np.logaddexp(-score, np.log(-np.log(noise)) - mass)
+
+
+def search(lattice: Lattice, first: Found, draws: list[Ways], words: np.ndarray, key: np.uint64) -> tuple[list[Found], float]:
+    """The best ways through a text's lattice under Gumbel noise, ``first`` and one for each further draw,
+    fewer if there are no more; and the noisy score of the next one."""
+    samples = [first]
+    while True:
+        best = [float(s.scores.max()) for s in samples]
+        score, number = max(best), len(samples)
+        if number > len(draws) or score == -np.inf:
             return samples, score
         old = samples[best.index(score)]
         piece = int(np.argmax(old.scores))
         old.scores[piece] = -np.inf
         # Another piece there, then the rest of its word and of the text at random.
-        taken = [*old.taken.get(piece, []), int(old.way.lengths[piece])]
+        taken = [*old.taken.get(piece, []), int(old.way.links[piece])]
         word = int(np.searchsorted(old.way.begins, piece, "right")) - 1
-        place, end = int(old.way.places[piece]), int(lattice.starts[words[word] + 1])
-        places, lengths = list(old.way.places[old.way.begins[word]:piece]), list(old.way.lengths[old.way.begins[word]:piece])
-        while place < end:
-            chances = np.exp(lattice.logs[place])
-            if len(places) == piece - old.way.begins[word]:
-                chances[taken] = 0
+        begin = int(old.way.begins[word])
+        links = old.way.links[begin:piece].tolist()
+        place = int(lattice.starts[words[word]] + lattice.lengths[links].sum())
+        luck = uniform(np.full(64, key), 2000 + number, np.arange(64))
+        while place < lattice.starts[words[word] + 1]:
+            a = int(lattice.first[place])
+            chances = np.exp(lattice.logs[a:a + lattice.count[place]])
+            if len(links) == piece - begin:
+                chances[np.array(taken) - a] = 0
             upto = np.cumsum(chances)
-            length = int(np.searchsorted(upto, float(uniform(key, 2000 + number, len(places))[0]) * upto[-1], "right"))
-            places.append(place)
-            lengths.append(length)
-            place += length + 1
-        changed = Ways(np.array(places), np.array(lengths), np.array([0, len(places)]))
-        way = follow([old.way.words(0, word), changed, draws[number].words(word + 1, len(words))])
-        samples.append(found(way, number, score, piece, taken))
-    return samples, -np.inf
+            links.append(a + int(np.searchsorted(upto, luck[len(links)] * upto[-1], "right")))
+            place += int(lattice.lengths[links[-1]])
+        rest = draws[number - 1].words(word + 1, len(words))
+        way = Ways(np.concatenate([old.way.links[:begin], links, rest.links]).astype(np.int64),
+                   np.concatenate([old.way.begins[:word + 1], rest.begins + begin + len(links)]))
+        logs = lattice.logs[way.links]
+        upto, used = np.cumsum(logs), np.zeros(len(logs))
+        used[piece] = np.exp(lattice.logs[taken]).sum()
+        scores = leave_sets(logs, upto - logs, used, uniform(np.full(len(logs), key), 1000 + number, np.arange(len(logs))), score)
+        scores[:piece] = -np.inf  # those sets are still the older sample's
+        samples.append(Found(way, float(upto[-1]), scores, {piece: taken}))
 
 
 def spelt_out(pieces: np.ndarray, table: PieceTable) -> np.ndarray:
     """Piece ids, with each character that has none replaced by the ids of its bytes."""
-    if not (pieces < 0).any():
+    at = np.flatnonzero(pieces < 0)
+    if not len(at):
+        return pieces
+    spelt = [table.bytes[list(chr(-2 - piece).encode("utf-8", "replace"))] for piece in pieces[at].tolist()]
+    if all(len(x) == 1 for x in spelt):
+        pieces[at] = np.concatenate(spelt)
         return pieces
-    return np.concatenate([[piece] if piece >= 0 else table.bytes[list(chr(-2 - piece).encode("utf-8", "replace"))]
-                           for piece in pieces.tolist()])
+    parts = np.split(pieces, at)
+    return np.concatenate([parts[0], *(x for ids, part in zip(spelt, parts[1:]) for x in (ids, part[1:]))])
 
 
 def sample_texts(texts: list[str], keys: np.ndarray, samples: int, table: PieceTable) -> Iterator[list[tuple]]:
     """For each text its samples: piece ids, log-probability and log-probability of being among the samples."""
     split = [WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-    ends = np.concatenate([[0], np.cumsum([len(words) for words in split])])
+    ends = np.concatenate([[0], np.cumsum([len(words) for words in split])]).astype(np.int64)
+    if not ends[-1]:
+        yield from ([(np.empty(0, np.int64), 0.0, 0.0)] for _ in texts)
+        return
     which, distinct = pd.factorize(np.array([word for words in split for word in words], object))
     lattice = Lattice(list(distinct), table)
     places = np.arange(len(which)) - np.repeat(ends[:-1], np.diff(ends))
     word_keys = mix(np.repeat(keys, np.diff(ends)) + places.astype(np.uint64) * BASE)
     draws = [lattice.draw(which, word_keys, number) for number in range(samples)]
-    for key, a, b in zip(keys, ends[:-1], ends[1:]):
+    # The first samples of all texts at once.
+    logs = lattice.logs[draws[0].links]
+    bounds = draws[0].begins[ends]
+    sizes = np.diff(bounds)
+    running = np.concatenate([[0.0], np.cumsum(logs)])
+    upto = running[:-1] - np.repeat(running[bounds[:-1]], sizes)
+    noise = uniform(np.repeat(keys, sizes), 1000, np.arange(len(logs)) - np.repeat(bounds[:-1], sizes))
+    scores = leave_sets(logs, upto, 0.0, noise, np.repeat(-np.log(-np.log(uniform(keys, 999))), sizes))
+    for key, a, b, first, last in zip(keys, ends[:-1], ends[1:], bounds[:-1], bounds[1:]):
         if a == b:
             yield [(np.empty(0, np.int64), 0.0, 0.0)]
             continue
-        ways, next_score = search(lattice, [draw.words(a, b) for draw in draws], which[a:b], key)
+        start = Found(draws[0].words(a, b), float(running[last] - running[first]), scores[first:last], {})
+        ways, next_score = search(lattice, start, [draw.words(a, b) for draw in draws[1:]], which[a:b], key)
         out = []
-        for way in ways:
+        for found in ways:
             # log(1 - exp(-exp(x))), which is x itself where x is small
-            x = way.log_prob - next_score
+            x = found.log_prob - next_score
             included = 0.0 if x > 3 else x if x < -30 else float(np.log(-np.expm1(-np.exp(x))))
-            out.append((spelt_out(lattice.pieces[way.way.places, way.way.lengths].astype(np.int64), table), way.log_prob, included))
+            out.append((spelt_out(lattice.pieces[found.way.links], table), found.log_prob, included))
         yield out
 
 
