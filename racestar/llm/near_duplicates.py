@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from racestar.llm.components import smallest_reachable
 from racestar.llm.text import SPACED_WORDS, array_rows, ascii_lower, documents_view, run_hashes, word_hashes
 from racestar.operators.staging import Staging
 
-PIECES = 3
+PIECES = 2  # more make signatures rarer, but also more of them
 SKETCH = [f"s{i}" for i in range(8)]  # 64 parities each
 BAND = 1.4  # largest size over smallest in a band
 
@@ -57,16 +58,19 @@ class Signatures:
         smallest = math.ceil(self.similarity * size - 1e-9)
         return range(int(math.log(smallest) / math.log(BAND) + 1e-9), int(math.log(size) / math.log(BAND) + 1e-9) + 1)
 
+    @lru_cache
     def parts(self, band: int) -> tuple[int, int]:
         """How many parts the band's sets are cut into, and how many of them are spare.
 
         The smaller set of a pair lies in the band. With ``spare`` parts more than needed, similar
         sets agree in ``spare + 1`` parts. Enough are spare for the parts that are likely to have
-        two empty pieces. No parts at all if similar sets in the band must be equal."""
+        nothing but empty pieces. No parts at all if similar sets in the band must be equal."""
         differ = int(BAND ** (band + 1) * (1 - self.similarity) / self.similarity + 1e-9)
         needed, spare = differ // 2 + 1, 1
-        while spare < needed and spare < 1 + 2 * PIECES * (needed + spare) * math.exp(
-                -(PIECES - 1) / PIECES * BAND ** band / (needed + spare)):
+        while spare < needed // 3:
+            elements = (PIECES - 1) / PIECES * BAND ** (band + 0.5) / (needed + spare)
+            if spare >= 1 + 1.3 * PIECES * (needed + spare) * math.exp(-elements):
+                break
             spare += 1
         return (needed + spare, spare) if differ else (0, 0)
 
@@ -84,11 +88,11 @@ class Signatures:
             running = np.concatenate([[np.uint64(0)], np.cumsum(scrambled[order], dtype=np.uint64)])
             ends = np.searchsorted(piece[order], np.arange(parts * PIECES + 1))
             sums = (running[ends[1:]] - running[ends[:-1]]).reshape(parts, PIECES)
-            filled = np.diff(ends).reshape(parts, PIECES) > 0
+            sizes = np.diff(ends).reshape(parts, PIECES)
             place = np.arange(parts * PIECES, dtype=np.uint64).reshape(parts, PIECES) + np.uint64(band << 40)
-            # The two pieces other than the one left out.
-            signature = mix(mix(np.roll(sums, -1, 1) + place) + np.roll(sums, -2, 1))
-            some = np.roll(filled, -1, 1) | np.roll(filled, -2, 1)
+            # For each piece of a part, the sum of all others.
+            signature = mix(sums.sum(axis=1, keepdims=True, dtype=np.uint64) - sums + mix(place).reshape(parts, PIECES))
+            some = sizes.sum(axis=1, keepdims=True) > sizes
             # Signatures of nothing would bring all sets together. As long as no more parts have one
             # than are spare, similar sets agree in another part, so they can go.
             if np.count_nonzero(~some.all(axis=1)) > spare:
