@@ -33,7 +33,7 @@ SPACE = "▁"
 LONGEST = 16  # characters of the longest piece
 #: A word with the blanks before it. Longer runs are cut here, which only bars pieces across the cut.
 WORDS = re.compile(f"{SPACE}{{0,16}}[^{SPACE}]{{1,48}}|{SPACE}{{1,16}}")
-BATCH = 2_000_000  # characters worked on at once
+BATCH = 700_000  # characters worked on at once
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
