@@ -57,6 +57,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.array(rows, np.int64).reshape(-1, len(MEASURES))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), *map(pa.array, table.T)], ["doc_id", *MEASURES])
+        pa.default_memory_pool().release_unused()  # workers live on and share the executor's memory
 
 
 def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -33,7 +33,7 @@ SPACE = "▁"
 LONGEST = 16  # characters of the longest piece
 #: A word with the blanks before it. Longer runs are cut here, which only bars pieces across the cut.
 WORDS = re.compile(f"{SPACE}{{0,16}}[^{SPACE}]{{1,48}}|{SPACE}{{1,16}}")
-BATCH = 700_000  # characters worked on at once
+BATCH = 200_000  # characters worked on at once
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -311,6 +311,7 @@ def sample_segmentations(docs: DataFrame, model_path: str, samples: int = 2,
                     [rows.column("doc_id").take(pa.array(at, pa.int64())), pa.array(number, pa.int32()),
                      pa.ListArray.from_arrays(ends, values), pa.array(log_prob, pa.float64()), pa.array(included, pa.float64())],
                     ["doc_id", "sample", "pieces", "log_prob", "log_inclusion"])
+            pa.default_memory_pool().release_unused()  # workers live on and share the executor's memory
 
     return view.withColumn("key", F.xxhash64("doc_id")).mapInArrow(
         sample, f"doc_id {kind}, sample int, pieces array<int>, log_prob double, log_inclusion double")
