@@ -101,10 +101,10 @@ class Signatures:
         return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """512 parities of how many shingles fall on each bit: the bits in which two sketches differ are
-    at most as many as the elements in which the sets do."""
-    odd = np.bincount((mix(shingles) >> np.uint64(50)).astype(np.int64) % 512, minlength=512) & 1
+def parity_sketch(shingles: np.ndarray, bits: int = 64 * len(SKETCH)) -> np.ndarray:
+    """Parities of how many shingles fall on each bit: the bits in which two sketches differ are at most
+    as many as the elements in which the sets do."""
+    odd = np.bincount((mix(shingles) >> np.uint64(32)).astype(np.int64) % bits, minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -120,13 +120,19 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
 
 
 def _arrays(batches: Iterator[pa.RecordBatch], size: int, similarity: float | None) -> Iterator[pa.RecordBatch]:
-    """Every document's shingles, or with a similarity its signatures."""
-    signatures = Signatures(similarity) if similarity else None
+    """With a similarity every document's signatures, else its shingles and a sketch of a bit or two for each."""
+    kind = pa.list_(pa.int64())
     for batch in batches:
         sets = [shingle_set(hashes, size) for hashes in array_rows(batch.column("hashes"))]
-        values = [(signatures.of(s) if signatures else s).view(np.int64) for s in sets]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.list_(pa.int64()))],
-                                         ["doc_id", "values"])
+        if similarity:
+            signatures = Signatures(similarity)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([signatures.of(s).view(np.int64) for s in sets], kind)], ["doc_id", "values"])
+        else:
+            sketches = [parity_sketch(s, max(64, 1 << len(s).bit_length())) for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([s.view(np.int64) for s in sets], kind), pa.array(sketches, kind)],
+                ["doc_id", "values", "sketch"])
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8,
@@ -151,7 +157,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         chosen = view.join(ids.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
         return staging.keep(chosen.select("doc_id", hashes).mapInArrow(
             lambda batches: _arrays(batches, shingle_words, similarity if signatures else None),
-            f"doc_id {kind}, values array<bigint>"))
+            f"doc_id {kind}, values array<bigint>" + ("" if signatures else ", sketch array<bigint>")))
 
     # Equal sets first: the document with the smallest id stands for all of them.
     filled = sets.where("n_shingles > 0")
@@ -173,18 +179,40 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
 
     shingles = arrays_of(central.select("doc_id"), signatures=False)
 
+    sizes = central.select("doc_id", "n_shingles")
+
+    def most_differing(a: Column, b: Column) -> Column:
+        """In how many elements similar sets of these sizes can differ."""
+        return (1 - similarity) / (1 + similarity) * (a + b) + 1e-6
+
     def may_link(left: list[Column], right: list[Column]) -> Column:
         differ = sum((F.bit_count(a.bitwiseXOR(b)) for a, b in zip(left[1:], right[1:])), F.lit(0))
         return ((F.least(left[0], right[0]) >= similarity * F.greatest(left[0], right[0]) - 1e-6)
-                & (differ <= (1 - similarity) / (1 + similarity) * (left[0] + right[0]) + 1e-6))
+                & (differ <= most_differing(left[0], right[0])))
+
+    def halved(sketch: Column) -> Column:
+        half = F.floor(F.size(sketch) / 2).cast("int")
+        return F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are similar enough."""
-        a, b = (shingles.select(F.col("doc_id").alias(x), F.col("values").alias(f"{x}_set")) for x in "ab")
-        both = pairs.join(a, "a").join(b, "b")
-        common = F.size(F.array_intersect("a_set", "b_set"))
+        def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
+            for x in "ab":
+                pairs = pairs.join(shingles.select(F.col("doc_id").alias(x), *[F.col(c).alias(f"{x}_{c}") for c in columns]), x)
+            return pairs
+
+        # Long texts have long sets, so their sketches are compared before the sets are brought together.
+        sized = with_both(pairs, "sketch").join(sizes.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("a_n")), "a") \
+            .join(sizes.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("b_n")), "b")
+        a, b = F.size("a_sketch"), F.size("b_sketch")
+        left = F.when(a > b, halved(F.col("a_sketch"))).otherwise(F.col("a_sketch"))
+        right = F.when(b > a, halved(F.col("b_sketch"))).otherwise(F.col("b_sketch"))
+        differ = F.aggregate(F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+        likely = staging.keep(sized.where(differ <= most_differing(F.col("a_n"), F.col("b_n"))).select("a", "b"))
+        both = with_both(likely, "values")
+        common = F.size(F.array_intersect("a_values", "b_values"))
         limit = F.lit(f"{similarity:.6f}").cast("decimal(10,6)")
-        return both.where(common >= limit * (F.size("a_set") + F.size("b_set") - common)).select("a", "b")
+        return both.where(common >= limit * (F.size("a_values") + F.size("b_values") - common)).select("a", "b")
 
     own = [F.col(c) for c in ("n_shingles", *SKETCH)]
     to_hub = members.join(hubs, "signature").where(F.col("doc_id") != F.col("hub")).where(
@@ -198,6 +226,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
              .withColumn("name", F.coalesce("linked_hub", "doc_id")).select("doc_id", "name"))
     named = staging.keep(named)
     placed = staging.keep(members.drop("central").join(named, "doc_id").join(hubs.select("signature", "hub"), "signature"))
+    staging.drop(members, hubs)
     outside = placed.where((F.col("name") != F.col("hub")) & (F.col("doc_id") != F.col("hub")))
     left, right = outside.alias("l"), placed.alias("r")
     further = left.join(right, "signature").where(
