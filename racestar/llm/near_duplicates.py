@@ -10,7 +10,7 @@ one are compared exactly.
 Large groups of similar documents don't need all their pairs. Every signature names a hub, the
 document that shares most with others, and its documents are compared with the hub first. Those
 linked to the same hub are in one component already; only the others are compared further, and
-only where a 512-bit parity sketch doesn't rule the pair out.
+only where a 1024-bit parity sketch doesn't rule the pair out.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from racestar.llm.text import SPACED_WORDS, array_rows, ascii_lower, documents_v
 from racestar.operators.staging import Staging
 
 PIECES = 2  # more make signatures rarer, but also more of them
-SKETCH = [f"s{i}" for i in range(8)]  # 64 parities each
+SKETCH = [f"s{i}" for i in range(16)]  # 64 parities each
 BAND = 1.4  # largest size over smallest in a band
 
 
