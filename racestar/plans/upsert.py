@@ -3,7 +3,8 @@
 A delivered result replaces the silver rows of the same athlete in the same edition of the
 same event (event id, athlete id, event year) and is inserted when there are none. Events
 and athletes first seen in the delivery get new ids after the current largest, so existing
-ids stay stable. When a result was delivered more than once, the latest delivery wins.
+ids stay stable. When a result was delivered more than once, the latest delivery wins. A result
+without a source athlete id is only the same as one that equals it in every column.
 """
 
 from __future__ import annotations
@@ -53,9 +54,13 @@ def upsert_silver(silver: DataFrame, event_keys: DataFrame, athlete_keys: DataFr
                        athletes, ["source_athlete_id"], "athlete_id")
     keyed = keyed.withColumnsRenamed({"event_value": "event_distance_value",
                                       "event_unit": "event_distance_unit"})
-    winners = _latest_delivery(keyed)
+    winners = _latest_delivery(keyed.where(F.col("source_athlete_id").isNotNull()))
     kept = _without_matches(silver, winners)
-    merged = kept.select(*SILVER_COLUMNS).unionByName(winners.select(*SILVER_COLUMNS))
+    # Unknown athletes share one id, so their results never replace one another.
+    unknown = keyed.where(F.col("source_athlete_id").isNull()).select(*SILVER_COLUMNS).distinct()
+    unknown = _null_safe_join(unknown, silver.select(*SILVER_COLUMNS), SILVER_COLUMNS, "left_anti")
+    merged = (kept.select(*SILVER_COLUMNS).unionByName(winners.select(*SILVER_COLUMNS))
+              .unionByName(unknown.select(*SILVER_COLUMNS)))
     return merged, events, athletes
 
 
