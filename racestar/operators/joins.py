@@ -1,4 +1,7 @@
-"""Join operators: size-checked lookup enrichment, star joins and orphan detection."""
+"""Join operators: lookup enrichment and orphan detection.
+
+None of them fixes the kind of join: adaptive execution broadcasts a side by its measured size and
+splits hot keys otherwise."""
 
 from __future__ import annotations
 
@@ -7,31 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it is proven to hold at most this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def within_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(small)`` when it holds at most ``max_rows`` rows, else ``small`` unchanged so
-    the planner picks a shuffle join."""
-    return F.broadcast(small) if within_rows(small, max_rows) else small
-
 
 def lookup_join(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
-                keep: Sequence[str], how: str = "left",
-                max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                keep: Sequence[str], how: str = "left") -> DataFrame:
     """Add the ``keep`` columns of ``lookup`` matched on ``left_key = right_key``.
 
     With ``how='left'`` unmatched rows stay with NULLs; a key repeated in the lookup repeats
     the row, as an equality join does. The lookup's key column is not carried over.
     """
     right = lookup.select(F.col(right_key).alias("__lookup_key"), *keep)
-    right = bounded_broadcast(right, max_broadcast_rows)
     joined = df.join(right, df[left_key] == right["__lookup_key"], how)
     return joined.drop("__lookup_key")
 
@@ -42,6 +29,6 @@ def orphan_rows(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
 
     A NULL fact key never equals anything; ``null_is_orphan=False`` excuses it instead.
     """
-    keys = dim.select(F.col(dim_key).alias("__dim_key")).where(F.col("__dim_key").isNotNull()).distinct()
+    keys = dim.select(F.col(dim_key).alias("__dim_key")).where(F.col("__dim_key").isNotNull())
     rows = fact if null_is_orphan else fact.where(F.col(fact_key).isNotNull())
     return rows.join(keys, rows[fact_key] == keys["__dim_key"], "left_anti")

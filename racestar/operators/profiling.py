@@ -70,15 +70,16 @@ def _hll_input(df: DataFrame, c: str) -> Column:
     """A value the HLL sketch accepts that keeps distinct values distinct."""
     dt = df.schema[c].dataType
     col = F.col(c)
-    if isinstance(dt, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+    if isinstance(dt, (T.IntegerType, T.LongType)):
         return col
     if isinstance(dt, (T.ShortType, T.ByteType)):
         return col.cast("int")
     if isinstance(dt, (T.DoubleType, T.FloatType)):
         # -0.0 equals 0.0; every other double has its own bit pattern.
         normalized = F.when(col == 0, F.lit(0.0)).otherwise(col.cast("double"))
-        return F.xxhash64(normalized)
-    return F.xxhash64(col)
+        return F.when(col.isNotNull(), F.xxhash64(normalized))
+    # The sketch itself would pass over empty text.
+    return F.when(col.isNotNull(), F.xxhash64(col))
 
 
 def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None,

@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 from racestar.config import FACT_COLUMNS
 from racestar.functions.dates import calendar_attributes, date_spine
 from racestar.functions.measures import event_type
-from racestar.operators.joins import bounded_broadcast
 from racestar.operators.keys import checkpointed, number_rows
 
 DIM_EVENT_COLUMNS = ["event_id", "event_name", "event_distance_value", "event_distance_unit", "event_type"]
 
-# Largest calendar (in days) that is broadcast to the fact join: about 2,700 years.
-CALENDAR_BROADCAST_ROWS = 1_000_000
 
 
 def dim_event(silver: DataFrame) -> DataFrame:
@@ -63,7 +60,7 @@ def dim_date(silver: DataFrame) -> DataFrame:
 def fact_rows(silver: DataFrame, calendar: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Silver rows with start and end date keys looked up in the calendar (NULL when the date
     is NULL or outside it) and the athlete's country as ``country_code``."""
-    cal = bounded_broadcast(calendar.select("full_date", "date_id"), CALENDAR_BROADCAST_ROWS)
+    cal = calendar.select("full_date", "date_id")
     start = cal.select(F.col("full_date").alias("__sd"), F.col("date_id").alias("start_date_id"))
     end = cal.select(F.col("full_date").alias("__ed"), F.col("date_id").alias("end_date_id"))
     keyed = (silver.join(start, silver["start_date"] == start["__sd"], "left")

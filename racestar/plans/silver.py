@@ -11,12 +11,10 @@ from racestar.config import MAX_AGE, MIN_AGE, RAW_NAMES, SILVER_COLUMNS
 from racestar.functions.codes import normalize_country
 from racestar.functions.dates import parse_event_dates
 from racestar.functions.measures import parse_measures
-from racestar.operators.joins import lookup_join, within_rows
+from racestar.operators.joins import lookup_join
 from racestar.operators.keys import attach_ids, checkpointed, dense_ids
 
 EVENT_KEY = ["event_name", "event_value", "event_unit"]
-# Largest key table (rows) joined by broadcast; about 40 MB of hashed keys.
-KEY_BROADCAST_ROWS = 1_000_000
 ATHLETE_KEY = ["athlete_id"]
 
 
@@ -112,15 +110,10 @@ def silver_from_keys(kept: DataFrame, events: DataFrame, athletes: DataFrame,
                      lookup: DataFrame) -> DataFrame:
     """Attach surrogate ids and country attributes and project the silver columns.
 
-    A key table is broadcast only when it is proven to hold at most KEY_BROADCAST_ROWS rows;
-    a larger one is joined with a shuffle (skewed keys split by adaptive execution)."""
-    with_event = attach_ids(kept, events, EVENT_KEY, "event_id",
-                            broadcast=within_rows(events, KEY_BROADCAST_ROWS))
-    with_athlete = attach_ids(
-        with_event.withColumnRenamed("athlete_id", "source_athlete_id"),
-        athletes, ["source_athlete_id"], "athlete_id",
-        broadcast=within_rows(athletes, KEY_BROADCAST_ROWS),
-    )
+    The planner picks each join by measured sizes; adaptive execution splits skewed keys."""
+    with_event = attach_ids(kept, events, EVENT_KEY, "event_id")
+    with_athlete = attach_ids(with_event.withColumnRenamed("athlete_id", "source_athlete_id"),
+                              athletes, ["source_athlete_id"], "athlete_id")
     enriched = lookup_join(with_athlete, lookup, "athlete_country", "country_code",
                            ["country_name", "continent"], how="left")
     return project_silver(enriched)
