@@ -20,26 +20,27 @@ from racestar.functions.measures import parse_measures as parse_measure_columns
 from racestar.functions.codes import normalize_country
 from racestar.operators import profiling
 from racestar.operators.dedup import duplicate_rows
-from racestar.operators.joins import bounded_broadcast
 from racestar.plans import audits, pipeline as P, reports, views
 from racestar.plans.bronze import read_raw_results
 from racestar.plans.silver import raw_age
-from racestar.session import run_root
+from racestar.session import file_marks, run_root
 
 _LOCK = threading.Lock()
-_PIPELINES: dict[tuple[str, str, str], P.RacePipeline] = {}
+_PIPELINES: dict[tuple[str, str, str], tuple[tuple, P.RacePipeline]] = {}
+INPUTS = ("race_results.parquet", "country_codes.parquet", "result_feed.parquet")
 
 
 def pipeline_for(spark: SparkSession, folder: str, variant: str = "main") -> P.RacePipeline:
-    """The pipeline of this Spark application over ``folder``, created on first use in a
-    fresh warehouse folder. Variants (e.g. a silver merged with the feed) get their own."""
+    """The pipeline of this Spark application over ``folder``, created on first use, and again when
+    an input file has changed, in a fresh warehouse folder. Variants (e.g. a silver merged with the feed) get their own."""
     key = (spark.sparkContext.applicationId, os.path.abspath(folder), variant)
     with _LOCK:
-        pipe = _PIPELINES.get(key)
-        if pipe is None:
+        marks = tuple(file_marks(spark, os.path.join(folder, name)) for name in INPUTS)
+        known, pipe = _PIPELINES.get(key, (None, None))
+        if known != marks:
             label = f"{os.path.basename(folder.rstrip('/'))}-{variant}"
             pipe = P.RacePipeline.for_folder(spark, folder, run_root(spark, label))
-            _PIPELINES[key] = pipe
+            _PIPELINES[key] = marks, pipe
         return pipe
 
 
@@ -153,7 +154,7 @@ def country_code_mapping(spark, folder):
                     .distinct().withColumn("__known", F.lit(True)))
     per_code = (_raw(spark, folder).groupBy("athlete_country").agg(F.count(F.lit(1)).alias("num_rows"))
                 .withColumn("normalized_code", normalize_country("athlete_country")))
-    joined = per_code.join(bounded_broadcast(lookup_codes),
+    joined = per_code.join(lookup_codes,
                            per_code["normalized_code"] == lookup_codes["country_code"], "left")
     return joined.select("athlete_country", "normalized_code",
                          F.coalesce("__known", F.lit(False)).alias("mapped"), "num_rows")

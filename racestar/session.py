@@ -63,3 +63,12 @@ def run_root(spark: SparkSession, label: str) -> str:
     """A fresh folder under the warehouse for one run of a job family."""
     safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in label)[-60:]
     return os.path.join(warehouse_dir(spark), "racestar", f"{safe}-{uuid.uuid4().hex[:12]}")
+
+
+def file_marks(spark: SparkSession, path: str) -> tuple:
+    """Name, length and modification time of the file at ``path``, or of each file in that folder;
+    empty if there is none. They change when the data do."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = files.listStatus(target) if files.exists(target) else []
+    return tuple(sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in found))

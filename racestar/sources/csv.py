@@ -20,12 +20,13 @@ NULL_MARKER = "\u0000"
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              header: bool = True, infer_schema: bool = False,
-             rename: Mapping[str, str] | None = None, multi_line: bool = False) -> DataFrame:
+             rename: Mapping[str, str] | None = None, multi_line: bool = True) -> DataFrame:
     """Read CSV files at ``path``.
 
     With ``schema`` the columns are bound to it; the header, when present, must carry the
     schema's names (a reordered or renamed header fails instead of silently shifting values).
     Without a schema, ``infer_schema`` chooses between inferred types and all strings.
+    Values may hold line breaks; ``multi_line=False`` lets large files that have none be split.
     ``rename`` maps header names to output names (e.g. to snake_case).
     """
     reader = (spark.read.option("header", str(header).lower())

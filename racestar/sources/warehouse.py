@@ -42,19 +42,50 @@ class Warehouse:
         return layer, table
 
     def path(self, name: str) -> str:
-        if name not in self._current:
+        if not self.exists(name):
             raise KeyError(f"table {name} has not been written")
         return self._current[name]
 
     def exists(self, name: str) -> bool:
+        """Whether the table has been written, by this object or by an earlier run."""
+        if name not in self._current:
+            self._find_stored(name)
         return name in self._current
 
+    def _find_stored(self, name: str) -> None:
+        """Take up the table's versions in storage: the latest complete one is current, and new
+        ones are numbered after the last, complete or not."""
+        if name in self._versions:
+            return
+        layer, table = self.split(name)
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, layer, table))
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = files.listStatus(folder) if files.exists(folder) else []
+        versions = sorted(s.getPath().getName() for s in found if s.getPath().getName().startswith("v"))
+        self._versions[name] = int(versions[-1][1:]) if versions else 0
+        for version in reversed(versions):
+            target = os.path.join(self.root, layer, table, version)
+            if files.exists(self.spark._jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")):
+                stored = self.spark.read.parquet(target)
+                parts = [s.getPath().getName().partition("=") for s in files.listStatus(
+                    self.spark._jvm.org.apache.hadoop.fs.Path(target)) if s.isDirectory()]
+                self._current[name], self._schemas[name], self._columns[name] = target, stored.schema, stored.columns
+                self._partition_by[name] = sorted({column for column, equals, _ in parts if equals})
+                return
+
     # -- writing ------------------------------------------------------------------------
     def write(self, df: DataFrame, name: str, mode: str = "overwrite",
               partition_by: Sequence[str] | None = None) -> DataFrame:
         """Save ``df`` as table ``name``; ``overwrite`` replaces rows and schema, ``append``
-        adds rows. Returns the table as stored."""
+        adds rows, ``ignore`` leaves a table that exists as it is, and ``error`` refuses to touch
+        one. Returns the table as stored."""
+        if mode not in ("overwrite", "append", "ignore", "error", "errorifexists"):
+            raise ValueError(f"unknown save mode: {mode}")
         layer, table = self.split(name)
+        if self.exists(name) and mode == "ignore":
+            return self.read(name)
+        if self.exists(name) and mode.startswith("error"):
+            raise FileExistsError(f"table {name} exists")
         if mode == "append" and name in self._current:
             target = self._current[name]
             self._appended.add(name)
@@ -115,13 +146,13 @@ class Warehouse:
         """The table's current version, columns in the order they were written. With
         ``row_key`` a column of that name carries a deterministic hash unique to each stored
         row (file path and row index), e.g. to split runs of identical rows."""
-        reader = self.spark.read
+        path, reader = self.path(name), self.spark.read
         if name in self._appended:
             # Appends may have widened the schema; merging footers costs a job, so only here.
             reader = reader.option("mergeSchema", "true")
         else:
             reader = reader.schema(self._schemas[name])
-        df = reader.parquet(self.path(name))
+        df = reader.parquet(path)
         if row_key:
             from racestar.operators.partitioning import file_row_key
 
