@@ -84,7 +84,10 @@ def cut_texts(docs: DataFrame, definition: str) -> DataFrame:
                   and "use_regex=True" in cutter) & F.col("text").rlike(SETTLED)
     for token in tokenizer.get_added_tokens_decoder().values():
         plain &= ~F.contains("text", F.lit(token.content))
-    return docs.select("doc_id", F.when(plain, F.regexp_extract_all("text", F.lit(CUTS), F.lit(0))).alias("pieces"),
+    # A column of its own, so that the scripts are looked at once.
+    judged = docs.withColumn("plain", plain)
+    plain = F.col("plain")
+    return judged.select("doc_id", F.when(plain, F.regexp_extract_all("text", F.lit(CUTS), F.lit(0))).alias("pieces"),
                        F.when(~plain, F.col("text")).alias("whole"))
 
 
