@@ -50,14 +50,26 @@ def _star_rows(facts: DataFrame, star: Star) -> DataFrame:
     return facts.join(ev, "event_id").join(ath, "athlete_id").join(ctry, "country_code")
 
 
+def _with_country(facts: DataFrame, star: Star) -> DataFrame:
+    """Facts that have a country, with its name: all that a ranking looks at."""
+    return facts.join(_countries(star).select("country_code", "country_name"), "country_code")
+
+
+def _with_names(ranked: DataFrame, star: Star) -> DataFrame:
+    """Ranked facts with event and athlete. Both dimensions hold every key of the fact, so joining them
+    after the ranking drops nothing and touches only the rows that are left."""
+    ev = star.dim_event.select("event_id", "event_name", "event_distance_value", "event_distance_unit")
+    return ranked.join(ev, "event_id").join(star.dim_athlete.select("athlete_id", "athlete_gender"), "athlete_id")
+
+
 def distance_fastest_ten_per_event(star: Star, n: int = LEADERBOARD_SIZE) -> DataFrame:
     """Ten fastest results of every fixed-distance event, over all its years; equal times are
     numbered by result_id, then country name (a repeated lookup code repeats a result)."""
-    rows = _star_rows(_measured(star, "distance", "performance_seconds"), star)
+    rows = _with_country(_measured(star, "distance", "performance_seconds"), star)
     ranked = top_n_per_group(rows, ["event_id"], [F.asc("performance_seconds"), F.asc("result_id"),
                               F.asc_nulls_first("country_name")],
                              n, "rank_in_event")
-    return ranked.select(
+    return _with_names(ranked, star).select(
         "event_name", "event_distance_value", "event_distance_unit", "athlete_id", "athlete_gender",
         "country_name", "performance_seconds", "age_at_event", F.col("rank_in_event").cast("int"),
     )
@@ -65,10 +77,10 @@ def distance_fastest_ten_per_event(star: Star, n: int = LEADERBOARD_SIZE) -> Dat
 
 def time_longest_ten_per_event(star: Star, n: int = LEADERBOARD_SIZE) -> DataFrame:
     """Ten longest distances of every fixed-time event, over all its years."""
-    rows = _star_rows(_measured(star, "time", "performance_distance"), star)
+    rows = _with_country(_measured(star, "time", "performance_distance"), star)
     ranked = top_n_per_group(rows, ["event_id"], [F.desc("performance_distance"), F.asc("result_id"),
                               F.asc_nulls_first("country_name")], n, "rank_in_event")
-    return ranked.select(
+    return _with_names(ranked, star).select(
         "event_name", F.col("event_distance_value").alias("event_hours"), "athlete_id",
         "athlete_gender", "country_name", "performance_distance", "performance_unit",
         "age_at_event", F.col("rank_in_event").cast("int"),
@@ -77,10 +89,10 @@ def time_longest_ten_per_event(star: Star, n: int = LEADERBOARD_SIZE) -> DataFra
 
 def multiday_longest_ten(star: Star, n: int = LEADERBOARD_SIZE) -> DataFrame:
     """The ten longest multi-day distances over all events."""
-    rows = _star_rows(_measured(star, "multi_day", "performance_distance"), star)
+    rows = _with_country(_measured(star, "multi_day", "performance_distance"), star)
     best = top_n(rows, [F.desc("performance_distance"), F.asc("result_id"),
                       F.asc_nulls_first("country_name")], n)
-    return best.select(
+    return _with_names(best, star).select(
         "event_name", F.col("event_distance_value").alias("event_days"), "athlete_id",
         "athlete_gender", "country_name", "performance_distance", "age_at_event",
     )
@@ -237,8 +249,8 @@ def orphan_country_results(star: Star) -> DataFrame:
 def event_year_summary(silver: DataFrame) -> DataFrame:
     """Per (event, year): results and the winning performance (lowest time for fixed-distance
     events, longest distance for the others)."""
-    agg = silver.groupBy("event_id", "year_of_event").agg(
-        F.min("event_type").alias("event_type"),
+    # The event fixes its type; as a key it costs nothing, while a minimum of text needs a sort.
+    agg = silver.groupBy("event_id", "year_of_event", "event_type").agg(
         F.count(F.lit(1)).alias("num_results"),
         F.min("performance_seconds").alias("__min_s"),
         F.max("performance_distance").alias("__max_d"),
