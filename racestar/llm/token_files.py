@@ -34,7 +34,7 @@ BLANK = r"\p{IsWhite_Space}"
 CUTS = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{BLANK}\p{{L}}\p{{N}}]+|{BLANK}+(?![^{BLANK}])|{BLANK}+"
 #: Scripts in which all Unicode versions agree about letters and digits. Other texts are cut by the tokenizer.
 SETTLED = r"^[\x{0}-\x{5FF}\x{2000}-\x{206F}\x{20AC}]*$"
-REMEMBERED = 400_000  # pieces of text per task
+REMEMBERED = 900_000  # pieces of text per task
 TOGETHER = 1000  # documents
 
 
