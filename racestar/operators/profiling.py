@@ -4,6 +4,7 @@ a long-format DataFrame (one row per column or value)."""
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,21 +97,11 @@ def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None,
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact distinct values per column, a NULL counting as one value when present.
 
-    Each column's values are tagged with the column's index (as text, which keeps distinct
-    values distinct and NULL as NULL) and deduplicated together, so the whole profile is one
-    aggregation with map-side combining rather than one job per column."""
-    cols = list(columns or df.columns)
-    tagged = df.select(
-        F.explode(F.array(*[
-            F.struct(F.lit(i).alias("i"), F.col(c).cast("string").alias("v"))
-            for i, c in enumerate(cols)
-        ])).alias("t")
-    ).select("t.*")
-    counts = tagged.distinct().groupBy("i").agg(F.count(F.lit(1)).alias("distinct_values"))
-    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "i int, column_name string")
-    return (names.join(counts, "i", "left").orderBy("i")
-            .select("column_name",
-                    F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")))
+    Every column is deduplicated by itself and on its own type, so each scan reads one column and
+    combines repeated values before the shuffle."""
+    frames = [df.select(c).distinct().agg(F.count(F.lit(1)).alias("distinct_values"))
+              .select(F.lit(c).alias("column_name"), "distinct_values") for c in columns or df.columns]
+    return reduce(DataFrame.unionByName, frames)
 
 
 def _value_count_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:

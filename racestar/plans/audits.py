@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from racestar.operators.joins import orphan_rows
@@ -75,28 +75,18 @@ def audit_attrition(spark: SparkSession, raw: DataFrame, silver: DataFrame) -> D
         F.count_if(F.coalesce(valid, F.lit(False))).alias("valid_units"),
         F.count_if(F.coalesce(keep_condition(), F.lit(False))).alias("valid_age"),
     )
-    stages = _side_by_side({
-        "bronze": raw_counts.select("bronze"),
-        "valid_units": raw_counts.select("valid_units"),
-        "valid_age": raw_counts.select("valid_age"),
-        "silver": _count(silver, "silver"),
-    })
-    rows = stages.select(F.explode(F.array(
-        F.struct(F.lit("bronze").alias("stage"), F.lit(1).alias("stage_order"), F.col("bronze").alias("num_rows")),
-        F.struct(F.lit("valid_units").alias("stage"), F.lit(2).alias("stage_order"),
-                 F.col("valid_units").alias("num_rows")),
-        F.struct(F.lit("valid_age").alias("stage"), F.lit(3).alias("stage_order"),
-                 F.col("valid_age").alias("num_rows")),
-        F.struct(F.lit("silver").alias("stage"), F.lit(4).alias("stage_order"),
-                 F.col("silver").alias("num_rows")),
-    )).alias("t"), F.col("bronze").alias("__total")).select("t.*", "__total")
-    from pyspark.sql import Window
-
-    prev = F.lag("num_rows").over(Window.orderBy("stage_order"))
+    stages = ["bronze", "valid_units", "valid_age"]
+    rows = raw_counts.select(F.explode(F.array(*[
+        F.struct(F.lit(stage).alias("stage"), F.lit(order).alias("stage_order"), F.col(stage).alias("num_rows"))
+        for order, stage in enumerate(stages, 1)])).alias("t")).select("t.*")
+    rows = rows.unionByName(_count(silver, "num_rows").select(
+        F.lit("silver").alias("stage"), F.lit(4).alias("stage_order"), "num_rows"))
+    in_order = Window.orderBy("stage_order")  # four rows
+    total = F.first("num_rows").over(in_order)
     return rows.select(
-        "stage", F.col("stage_order").cast("int"), F.col("num_rows").cast("bigint"),
-        (prev - F.col("num_rows")).cast("bigint").alias("lost"),
-        F.when(F.col("__total") > 0, F.col("num_rows") * F.lit(100.0) / F.col("__total")).alias("pct_of_bronze"),
+        "stage", "stage_order", "num_rows",
+        (F.lag("num_rows").over(in_order) - F.col("num_rows")).alias("lost"),
+        F.when(total > 0, F.col("num_rows") * F.lit(100.0) / total).alias("pct_of_bronze"),
     )
 
 

@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racestar.config import COUNTRY_SCHEMA, LOOKUP_DROPPED_CODE, RAW_NAMES, RAW_SCHEMA
+from racestar.config import (COUNTRY_SCHEMA, HEADER_TO_NAME, LOOKUP_DROPPED_CODE, RAW_HEADER_SCHEMA, RAW_NAMES,
+                             RAW_SCHEMA)
 from racestar.operators.partitioning import file_row_key, spread
+from racestar.sources.csv import is_csv, read_csv
 
 
 def read_raw_results(spark: SparkSession, path: str, spread_rows: bool = False) -> DataFrame:
-    """The delivered results file (Parquet) bound to the declared 13-column schema. With
-    ``spread_rows`` an input with fewer splits than the cluster's parallelism is spread
-    evenly over it first."""
+    """The delivered results, Parquet or headed CSV (a path ending in .csv), bound to the declared
+    13-column schema. With ``spread_rows`` an input with fewer splits than the cluster's parallelism
+    is spread evenly over it first."""
+    if is_csv(path):
+        df = read_csv(spark, path, schema=RAW_HEADER_SCHEMA, rename=HEADER_TO_NAME)
+        return spread(df) if spread_rows else df
     df = spark.read.schema(RAW_SCHEMA).parquet(path)
     if spread_rows:
         return spread(df, key=file_row_key()).select(*RAW_NAMES)
@@ -20,7 +25,9 @@ def read_raw_results(spark: SparkSession, path: str, spread_rows: bool = False)
 
 
 def read_countries(spark: SparkSession, path: str) -> DataFrame:
-    """The delivered country lookup (Parquet) with its declared schema."""
+    """The delivered country lookup, Parquet or headed CSV, with its declared schema."""
+    if is_csv(path):
+        return read_csv(spark, path, schema=COUNTRY_SCHEMA)
     return spark.read.schema(COUNTRY_SCHEMA).parquet(path)
 
 

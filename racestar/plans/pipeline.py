@@ -28,7 +28,6 @@ LOOKUP = "silver.dim_country"
 EVENT_KEYS = "silver.event_keys"
 ATHLETE_KEYS = "silver.athlete_keys"
 SILVER = "silver.results_obt"
-SILVER_BY_YEAR = "silver.results_by_year"
 REJECTED = "silver.rejected_results"
 DIM_EVENT = "gold.dim_event"
 DIM_ATHLETE = "gold.dim_athlete"
@@ -164,30 +163,34 @@ class RacePipeline:
         fact = gold_plan.fct_results(silver, self.table(DIM_DATE), tiebreak="__row_key")
         return self.warehouse.write(fact, FACT, partition_by=["event_type"])
 
-    def build_silver_by_year(self) -> DataFrame:
-        """A copy of silver partitioned by event year, laid out for merges: rows are range
-        partitioned on (year, athlete) first, so each task writes few years and a hot year is
-        split over several tasks."""
-        silver = self.table(SILVER)
-        laid_out = silver.repartitionByRange("year_of_event", "athlete_id")
-        return self.warehouse.write(laid_out, SILVER_BY_YEAR, partition_by=["year_of_event"])
+    def partition_silver(self) -> DataFrame:
+        """Lay silver out by event year, for merges: rows are range partitioned on (year, athlete)
+        first, so each task writes few years and a hot year is split over several tasks."""
+        laid_out = self.table(SILVER).repartitionByRange("year_of_event", "athlete_id")
+        return self.warehouse.write(laid_out, SILVER, partition_by=["year_of_event"])
 
     def upsert(self, delivered: DataFrame) -> DataFrame:
-        """Merge cleaned delivered rows into the year-partitioned silver: only the event years
-        the delivery touches are read, merged, staged and overwritten; ids stay stable and
-        the key tables are extended. Returns the whole merged table."""
+        """Merge cleaned delivered rows into silver: only the event years the delivery touches are
+        read, merged, staged and overwritten. Ids stay stable, the key tables are extended, and gold
+        tables that exist are rebuilt from the merged rows. Returns silver."""
         from racestar.plans import upsert as upsert_plan
 
-        if not self.warehouse.exists(SILVER_BY_YEAR):
-            self.build_silver_by_year()
+        self.table(SILVER)
+        if self.warehouse.partition_columns(SILVER) != ["year_of_event"]:
+            self.partition_silver()
+        delivered = checkpointed(delivered)
         years, with_null = upsert_plan.touched_years(delivered)
-        current = upsert_plan.rows_of_years(self.table(SILVER_BY_YEAR), years, with_null)
+        current = upsert_plan.rows_of_years(self.table(SILVER), years, with_null)
         merged, events, athletes = upsert_plan.upsert_silver(
             current, self.table(EVENT_KEYS), self.table(ATHLETE_KEYS), delivered)
         staged = checkpointed(merged)
         self.warehouse.write(events, EVENT_KEYS)
         self.warehouse.write(athletes, ATHLETE_KEYS)
-        return self.warehouse.overwrite_partitions(staged, SILVER_BY_YEAR)
+        silver = self.warehouse.overwrite_partitions(staged, SILVER)
+        for name in (DIM_EVENT, DIM_ATHLETE, DIM_DATE, FACT):
+            if self.warehouse.exists(name):
+                self._builders[name]()
+        return silver
 
     @staticmethod
     def _check_unique(df: DataFrame, key: str, name: str) -> None:

@@ -20,7 +20,7 @@ from racestar.functions.measures import parse_measures as parse_measure_columns
 from racestar.functions.codes import normalize_country
 from racestar.operators import profiling
 from racestar.operators.dedup import duplicate_rows
-from racestar.plans import audits, pipeline as P, reports, views
+from racestar.plans import audits, careers, pipeline as P, reports, views
 from racestar.plans.bronze import read_raw_results
 from racestar.plans.silver import raw_age
 from racestar.session import file_marks, run_root
@@ -430,6 +430,26 @@ def feed_upsert(spark, folder):
     return pipe.upsert(delivered)
 
 
+# -- editions and careers ------------------------------------------------------------------
+def _named_results(spark: SparkSession, folder: str) -> DataFrame:
+    return careers.known_athletes(_silver(spark, folder), pipeline_for(spark, folder).table(P.ATHLETE_KEYS))
+
+
+def edition_rankings(spark, folder):
+    """Result list of every edition: places overall, by gender and by category, and gaps to the winner."""
+    return careers.edition_rankings(_silver(spark, folder))
+
+
+def double_starts(spark, folder):
+    """Athletes recorded in two different events on the same days, the sign of a mixed-up athlete id."""
+    return careers.double_starts(_named_results(spark, folder))
+
+
+def athlete_retention(spark, folder):
+    """Share of each year's new athletes who race again in every later year."""
+    return careers.athlete_retention(_named_results(spark, folder))
+
+
 # -- further reports -----------------------------------------------------------------------
 def athlete_personal_bests(spark, folder):
     """Each athlete's results, active years and best performance per event distance."""

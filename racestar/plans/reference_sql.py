@@ -396,6 +396,43 @@ FROM (SELECT DISTINCT athlete_id FROM kept)"""
 DATE_BOUNDS = _BASE + """
 SELECT min(start_date) AS min_date, max(end_date) AS max_date FROM silver"""
 
+# --- editions and careers -------------------------------------------------------------------
+
+EDITION_RANKINGS = _BASE + """,
+results AS (
+  SELECT DISTINCT * EXCLUDE (country_name, continent),
+    CASE WHEN event_type = 'distance' THEN performance_seconds ELSE -performance_distance END AS score
+  FROM silver
+)
+SELECT event_id, year_of_event, start_date, athlete_id, athlete_gender, athlete_age_category,
+  performance_seconds, performance_distance,
+  CAST(rank() OVER (PARTITION BY event_id, year_of_event, start_date ORDER BY score) AS INTEGER) AS place,
+  CASE WHEN athlete_gender IS NOT NULL THEN CAST(rank() OVER (
+    PARTITION BY event_id, year_of_event, start_date, athlete_gender ORDER BY score) AS INTEGER) END AS gender_place,
+  CASE WHEN athlete_age_category IS NOT NULL THEN CAST(rank() OVER (
+    PARTITION BY event_id, year_of_event, start_date, athlete_age_category ORDER BY score) AS INTEGER) END AS category_place,
+  CAST(score - min(score) OVER (PARTITION BY event_id, year_of_event, start_date) AS DOUBLE) AS gap
+FROM results WHERE score IS NOT NULL"""
+
+_NAMED = """,
+nobody AS (SELECT CASE WHEN bool_or(athlete_id IS NULL) THEN 1 ELSE 0 END AS id FROM kept),
+named AS (SELECT * FROM silver WHERE athlete_id <> (SELECT id FROM nobody))"""
+
+DOUBLE_STARTS = _BASE + _NAMED + """,
+starts AS (SELECT DISTINCT athlete_id, event_id, start_date, end_date FROM named)
+SELECT a.athlete_id, a.event_id, a.start_date, a.end_date,
+  b.event_id AS other_event_id, b.start_date AS other_start_date, b.end_date AS other_end_date
+FROM starts a JOIN starts b ON a.athlete_id = b.athlete_id AND a.event_id < b.event_id
+  AND a.start_date <= b.end_date AND b.start_date <= a.end_date"""
+
+ATHLETE_RETENTION = _BASE + _NAMED + """,
+firsts AS (SELECT athlete_id, min(year_of_event) AS cohort_year FROM named GROUP BY athlete_id),
+sizes AS (SELECT cohort_year, count(*) AS cohort_size FROM firsts GROUP BY cohort_year)
+SELECT cohort_year, year_of_event - cohort_year AS years_since, cohort_size,
+  count(DISTINCT athlete_id) AS active_athletes, count(DISTINCT athlete_id) / cohort_size AS retention
+FROM named JOIN firsts USING (athlete_id) JOIN sizes USING (cohort_year)
+GROUP BY cohort_year, year_of_event, cohort_size"""
+
 # --- dashboard reports ----------------------------------------------------------------------
 
 _REPORT_FACTS = """,
@@ -634,6 +671,9 @@ def all_queries() -> dict[str, str]:
         "athlete_ids": ATHLETE_IDS,
         "date_bounds": DATE_BOUNDS,
         "edition_completeness": EDITION_COMPLETENESS,
+        "edition_rankings": EDITION_RANKINGS,
+        "double_starts": DOUBLE_STARTS,
+        "athlete_retention": ATHLETE_RETENTION,
         "report_kpis": REPORT_KPIS,
         "report_growth": REPORT_GROWTH,
         "report_demographics": REPORT_DEMOGRAPHICS,

@@ -18,6 +18,11 @@ from pyspark.sql import types as T
 NULL_MARKER = "\u0000"
 
 
+def is_csv(path: str) -> bool:
+    """Whether a path names a CSV file, or a folder of them, by its ending."""
+    return path.rstrip("/").lower().endswith(".csv")
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              header: bool = True, infer_schema: bool = False,
              rename: Mapping[str, str] | None = None, multi_line: bool = True) -> DataFrame:

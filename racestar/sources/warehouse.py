@@ -73,6 +73,10 @@ class Warehouse:
                 self._partition_by[name] = sorted({column for column, equals, _ in parts if equals})
                 return
 
+    def partition_columns(self, name: str) -> list[str]:
+        """The columns the stored table is partitioned by."""
+        return self._partition_by[name] if self.exists(name) else []
+
     # -- writing ------------------------------------------------------------------------
     def write(self, df: DataFrame, name: str, mode: str = "overwrite",
               partition_by: Sequence[str] | None = None) -> DataFrame:

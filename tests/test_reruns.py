@@ -6,12 +6,14 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from racestar.config import RAW_NAMES, SILVER_COLUMNS
+from racestar.config import RAW_HEADERS, RAW_NAMES, SILVER_COLUMNS
 from racestar.operators.profiling import approx_distinct
 from racestar.plans import pipeline as P
 from racestar.plans import queries
+from racestar.plans.bronze import read_countries, read_raw_results
 from racestar.plans.silver import clean_stream_rows
 from racestar.plans.upsert import upsert_silver
+from racestar.sources.csv import write_csv
 from racestar.sources.warehouse import Warehouse
 from tests.conftest import data_dir
 
@@ -63,3 +65,18 @@ def test_unknown_athletes_never_replace_one_another(spark, tmp_path):
 def test_empty_text_is_a_value(spark):
     frame = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "t string")
     assert approx_distinct(frame).first().approx_distinct == 3
+
+
+def test_refresh_from_csv_equals_one_from_parquet(spark, tmp_path):
+    folder = data_dir("odd")
+    odd_name = F.when(F.col("athlete_id") % 7 == 0, F.lit('made up,\nwith a "break"')).otherwise(F.col("event_name"))
+    results = read_raw_results(spark, f"{folder}/race_results.parquet").withColumn("event_name", odd_name)
+    results.write.parquet(f"{tmp_path}/results.parquet")
+    write_csv(results.toDF(*RAW_HEADERS), f"{tmp_path}/results.csv")
+    write_csv(read_countries(spark, f"{folder}/country_codes.parquet"), f"{tmp_path}/countries.csv")
+    from_csv = P.RacePipeline(spark, f"{tmp_path}/results.csv", f"{tmp_path}/countries.csv", f"{tmp_path}/a")
+    plain = P.RacePipeline(spark, f"{tmp_path}/results.parquet", f"{folder}/country_codes.parquet", f"{tmp_path}/b")
+    for name in (P.BRONZE, P.SILVER, P.DIM_COUNTRY):
+        one, other = from_csv.table(name), plain.table(name)
+        assert one.count() == other.count() > 0
+        assert one.exceptAll(other).isEmpty()

@@ -74,8 +74,9 @@ def test_feed_upsert_rewrites_only_touched_years(spark, tmp_path):
     expected, _, _ = upsert_silver(pipe.table(P.SILVER), pipe.table(P.EVENT_KEYS),
                                    pipe.table(P.ATHLETE_KEYS), delivered)
 
-    pipe.build_silver_by_year()
-    root = pipe.warehouse.path(P.SILVER_BY_YEAR).replace("file:", "")
+    pipe.star()
+    pipe.partition_silver()
+    root = pipe.warehouse.path(P.SILVER).replace("file:", "")
     fed_years = {r[0] for r in delivered.select("year_of_event").distinct().collect()}
 
     def files():
@@ -93,3 +94,6 @@ def test_feed_upsert_rewrites_only_touched_years(spark, tmp_path):
     got = sorted(map(tuple, merged.select(*SILVER_COLUMNS).collect()), key=repr)
     want = sorted(map(tuple, expected.select(*SILVER_COLUMNS).collect()), key=repr)
     assert got == want
+    assert pipe.table(P.SILVER).count() == pipe.table(P.FACT).count() == len(want)
+    events = {r.event_id for r in merged.select("event_id").distinct().collect()}
+    assert {r.event_id for r in pipe.table(P.DIM_EVENT).collect()} == events
