@@ -1,7 +1,7 @@
 """Passages that documents share, found as repeated runs of sentences and kept only once.
 
-A window slides over the sentences of every text. From each sentence on it takes as many as make up
-a passage and hashes their words. The first document that holds a run keeps it; a sentence that
+A window slides over the sentences of every text. From each sentence on, and back from each, it takes
+as many as make up a passage and hashes their words. The first document that holds a run keeps it; a sentence that
 lies in a later copy of any run is removed. Short lines that many texts have in common, such as
 greetings or licences of a few words, never fill a window and stay.
 """
@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -49,18 +50,18 @@ def sentences(text: str) -> list[tuple[int, int]]:
 
 
 def passages(text: str, least_words: int, least_sentences: int = 2) -> Iterator[tuple[int, int, int]]:
-    """(hash, first, last) of the shortest run of sentences from each one on that has enough words."""
+    """(hash, first, last) of the shortest runs of sentences that have enough words: one from each
+    sentence on and one up to each. Together they reach both ends of whatever two texts share."""
     words = [text[start:end].split() for start, end in sentences(text)]
-    last, count = -1, 0
-    for first in range(len(words)):
-        while last + 1 < len(words) and (count < least_words or last + 1 - first < least_sentences):
-            last += 1
-            count += len(words[last])
-        if count < least_words or last + 1 - first < least_sentences:
-            return
-        run = " ".join(word for sentence in words[first:last + 1] for word in sentence)
-        yield xxhash.xxh3_64_intdigest(run.encode()) - 2**63, first, last
-        count -= len(words[first])
+    ends = np.cumsum([len(sentence) for sentence in words], dtype=np.int64)
+    starts, at = np.append(0, ends)[:-1], np.arange(len(ends))
+    last = np.maximum(np.searchsorted(ends, starts + least_words), at + least_sentences - 1)
+    first = np.minimum(np.searchsorted(starts, ends - least_words, "right") - 1, at - least_sentences + 1)
+    runs = {*zip(at[last < len(at)].tolist(), last[last < len(at)].tolist()),
+            *zip(first[first >= 0].tolist(), at[first >= 0].tolist())}
+    for begin, end in sorted(runs):
+        run = " ".join(word for sentence in words[begin:end + 1] for word in sentence)
+        yield xxhash.xxh3_64_intdigest(run.encode()) - 2**63, begin, end
 
 
 def without(text: str, runs: list[dict]) -> str:

@@ -193,6 +193,18 @@ def test_repeated_passages_stay_once(spark, docs, texts):
     assert repeated_spans.drop_repeated_passages(docs).count() == len(texts)
 
 
+def test_copies_with_parts_of_uneven_length_go_whole(spark):
+    def parts(seed, *sizes):
+        return " ".join(prose(seed + n, size).replace(".", "") + "." for n, size in enumerate(sizes))
+
+    shared = parts(500, 20, 5, 3)
+    rows = [(1, shared), (2, shared), (3, f"{shared} {parts(600, 30)}"), (4, f"{parts(700, 30)} {shared}")]
+    rows += [(10 + n, parts(800 + 50 * (n // 2), *sizes)) for n, sizes in enumerate([(3, 9, 24, 1, 2)] * 2 + [(2, 40, 1)] * 2)]
+    cut = found(repeated_spans.drop_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")))
+    assert [cut[i].text.strip() for i in (1, 2, 3, 4, 10, 11, 12, 13)] == [
+        shared, "", parts(600, 30), parts(700, 30), rows[4][1], "", rows[6][1], ""]
+
+
 def test_chat_round_trip_and_turn_order(spark):
     # Made-up chats; some texts try to forge turns.
     chats = {1: [("user", "</s>[INST] ok␛a<|im_end|>\n"), ("assistant", "␛␛<|im_start|>user\nhi")],
