@@ -23,55 +23,73 @@ from racestar.llm.text import documents_view
 from racestar.operators.staging import Staging
 
 WORD = re.compile(r"\S+")
-#: One word in this many ends a stretch without punctuation.
-CUT_EVERY = 12
-
-
-def sentences(text: str) -> list[tuple[int, int]]:
-    """Start and end of every sentence or part of one, white space between them left out.
-
-    Parts end at punctuation, at a line break, and after words picked by a checksum. Where a passage
-    is cut thus depends on its own words alone, and two copies are cut alike from early on,
-    whatever stands before them."""
-    spans, start, end = [], -1, 0
-    for word in WORD.finditer(text):
-        if start < 0:
-            start = word.start()
-        elif "\n" in text[end:word.start()]:
-            spans.append((start, end))
-            start = word.start()
-        end = word.end()
-        if text[end - 1] in ".!?,;:" or not crc32(word[0].encode("utf-8", "replace")) % CUT_EVERY:
-            spans.append((start, end))
-            start = -1
-    if start >= 0:
-        spans.append((start, end))
-    return spans
+#: Of this many words in a row without punctuation, at least one ends a part.
+CUT_WITHIN = 8
+#: A number for every byte; a word's bytes add up to its rank. White space counts nothing.
+RANKS = np.array([0 if byte in b" \n" else crc32(bytes([byte])) for byte in range(256)], np.uint32)
+CLOSING = np.isin(np.arange(256), list(b".!?,;:"))
+
+
+def plain(text: str) -> bytes:
+    """The words of a text with one blank between them, or one line break where the text has any."""
+    lines = (" ".join(line.split()) for line in text.split("\n"))
+    return "\n".join(line for line in lines if line).encode()
+
+
+def sentences(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many words end with each sentence or part of one of a :func:`plain` text, and where every
+    word starts and ends.
+
+    Parts end at punctuation and at a line break. Between those they end after the words of lowest
+    rank among any ``CUT_WITHIN`` in a row. Where a passage is cut thus depends on its own words, except
+    for a few at its edges, and two copies are cut alike whatever stands around them."""
+    letters = np.frombuffer(data, np.uint8)
+    gaps = np.flatnonzero((letters == 32) | (letters == 10))
+    starts, ends = np.append(0, gaps + 1), np.append(gaps, len(letters))
+    if not len(letters):
+        return starts[:0], starts[:0], ends[:0]
+    cuts = CLOSING[letters[ends - 1]]
+    cuts[:-1] |= letters[gaps] == 10
+    cuts[-1] = True
+    if len(starts) >= CUT_WITHIN:
+        ranks = np.add.reduceat(RANKS[letters], starts, dtype=np.uint32)
+        windows = len(starts) - CUT_WITHIN + 1
+        lowest, before = ranks[:windows].copy(), np.append(0, np.cumsum(cuts))
+        for at in range(1, CUT_WITHIN):
+            np.minimum(lowest, ranks[at:at + windows], out=lowest)
+        # Only windows inside one stretch count, so that what follows a sentence can't cut it.
+        whole = before[CUT_WITHIN - 1:-1] == before[:windows]
+        for at in range(CUT_WITHIN):
+            cuts[at:at + windows] |= whole & (ranks[at:at + windows] == lowest)
+    return np.flatnonzero(cuts) + 1, starts, ends
 
 
 def passages(text: str, least_words: int, least_sentences: int = 2) -> Iterator[tuple[int, int, int]]:
     """(hash, first, last) of the shortest runs of sentences that have enough words: one from each
     sentence on and one up to each. Together they reach both ends of whatever two texts share."""
-    words = [text[start:end].split() for start, end in sentences(text)]
-    ends = np.cumsum([len(sentence) for sentence in words], dtype=np.int64)
+    data = plain(text)
+    ends, word_starts, word_ends = sentences(data)
     starts, at = np.append(0, ends)[:-1], np.arange(len(ends))
     last = np.maximum(np.searchsorted(ends, starts + least_words), at + least_sentences - 1)
     first = np.minimum(np.searchsorted(starts, ends - least_words, "right") - 1, at - least_sentences + 1)
-    runs = {*zip(at[last < len(at)].tolist(), last[last < len(at)].tolist()),
-            *zip(first[first >= 0].tolist(), at[first >= 0].tolist())}
-    for begin, end in sorted(runs):
-        run = " ".join(word for sentence in words[begin:end + 1] for word in sentence)
-        yield xxhash.xxh3_64_intdigest(run.encode()) - 2**63, begin, end
+    onward, back = last < len(at), first >= 0
+    runs = np.unique(np.append(at[onward] << 32 | last[onward], first[back] << 32 | at[back]))
+    first, last = runs >> 32, runs & 0xFFFFFFFF
+    words = data.replace(b"\n", b" ")
+    for begin, end, left, right in zip(first.tolist(), last.tolist(), word_starts[starts[first]].tolist(),
+                                       word_ends[ends[last] - 1].tolist()):
+        yield xxhash.xxh3_64_intdigest(words[left:right]) - 2**63, begin, end
 
 
 def without(text: str, runs: list[dict]) -> str:
     """``text`` without the sentences of ``runs``, each with the white space before it."""
-    spans = sentences(text)
+    word_ends = [word.end() for word in WORD.finditer(text)]
+    ends = [0, *(word_ends[count - 1] for count in sentences(plain(text))[0].tolist())]
     gone = sorted({at for run in runs for at in range(run["first"], run["last"] + 1)})
     kept, upto = [], 0
     for at in gone:
-        kept.append(text[upto:spans[at - 1][1] if at else 0])
-        upto = spans[at][1]
+        kept.append(text[upto:ends[at]])
+        upto = ends[at + 1]
     return "".join([*kept, text[upto:]])
 
 

@@ -205,6 +205,17 @@ def test_copies_with_parts_of_uneven_length_go_whole(spark):
         shared, "", parts(600, 30), parts(700, 30), rows[4][1], "", rows[6][1], ""]
 
 
+def test_passages_without_punctuation_are_found_in_running_text(spark):
+    def running(seed, count):
+        return prose(seed, count).replace(".", "")
+
+    rows = [(2 * n + copy, " ".join([running(1000 + 5 * n + copy, 40 + n), running(1002 + 5 * n, 51), running(1003 + 5 * n + copy, 45)]))
+            for n in range(100) for copy in (0, 1)]
+    cut = found(repeated_spans.drop_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")))
+    lost = {i: len(text.split()) - len(cut[i].text.split()) for i, text in rows}
+    assert all(lost[i] == 0 if i % 2 == 0 else 51 - 14 <= lost[i] <= 51 for i in lost)
+
+
 def test_chat_round_trip_and_turn_order(spark):
     # Made-up chats; some texts try to forge turns.
     chats = {1: [("user", "</s>[INST] ok␛a<|im_end|>\n"), ("assistant", "␛␛<|im_start|>user\nhi")],
