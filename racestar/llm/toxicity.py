@@ -92,9 +92,12 @@ def fit_weights(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
     return tuple(map(float, weights))
 
 
-def learn_toxicity(texts: Iterable[str | None], labels: Iterable[int]) -> ToxicityModel:
+def learn_toxicity(texts: Iterable[str | None], labels: Iterable[int], log_odds_shift: float = 0.0) -> ToxicityModel:
     """A model from labelled texts: half of them fill the dictionaries, the others calibrate.
 
+    Where toxic texts are rarer or more common among these than in truth, ``log_odds_shift``, the log of
+    the true odds less that of the odds here, puts the scores right.
+
     Copies count once. Without toxic or without ordinary texts, the score is the share of toxic ones
     as far as it is known, or 0.01."""
     rows = sorted({text: label for text, label in zip(texts, labels) if text}.items(), key=lambda r: hash_of(r[0]))
@@ -106,7 +109,7 @@ def learn_toxicity(texts: Iterable[str | None], labels: Iterable[int]) -> Toxici
         known = float(bool(split[0]) and not split[1])
         return ToxicityModel(model.ordinary, model.toxic, (4.6 if known else -4.6, 0.0, 0.0, 0.0))
     weights = fit_weights(np.array([model.gains(text) for text, _ in held]), np.array([label for _, label in held]))
-    return ToxicityModel(model.ordinary, model.toxic, weights)
+    return ToxicityModel(model.ordinary, model.toxic, (weights[0] + log_odds_shift, *weights[1:]))
 
 
 def hash_of(text: str) -> int:
@@ -115,15 +118,18 @@ def hash_of(text: str) -> int:
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int = 3000, id_col: str = "doc_id",
-                    text_col: str = "text", label_col: str = "toxic") -> tuple[list[str], list[int]]:
-    """Texts and labels of at most ``per_class`` documents of either label, picked by a hash of the id.
+                    text_col: str = "text", label_col: str = "toxic") -> tuple[list[str], list[int], float]:
+    """Texts and labels of at most ``per_class`` documents of either label, picked by a hash of the id,
+    and the log of the odds of a toxic label among all labels less that among the picked ones.
 
     Only this bounded set of ids is broadcast, and only its texts reach the driver."""
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label"))
     picked = [known.where(F.col("label") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for kind in (1, 0)]
     rows = documents_view(docs, id_col, text_col).join(F.broadcast(picked[0].union(picked[1])), "doc_id")
     found = rows.where(F.col("text").isNotNull()).select("text", "label").collect()
-    return [row.text for row in found], [row.label for row in found]
+    counts = dict(known.where(F.col("label").isin(0, 1)).groupBy("label").count().collect())
+    toxic, ordinary = (math.log(max(counts.get(kind, 0) / per_class, 1)) for kind in (1, 0))
+    return [row.text for row in found], [row.label for row in found], toxic - ordinary
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

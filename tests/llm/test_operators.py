@@ -238,3 +238,15 @@ def test_toxicity_held_out(spark):
     right = [(scores[i].score >= 0.5) == (i % 3 == 0) for i in range(200, 300)]
     assert sum(right) >= 95 and scores[900].score == scores[901].score < 0.5
     assert toxicity.learn_toxicity([], []).score("anything") < 0.5
+
+
+def test_toxicity_keeps_the_true_odds_however_many_labels_are_used(spark):
+    # Made-up insults stand in for toxic words.
+    rows = [(i, prose(i, 30) + " you zubbernack" * (i % 20 == 0), int(i % 20 == 0)) for i in range(2000)]
+    frame = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    docs, labels = frame.select("doc_id", "text"), frame.select("doc_id", "toxic")
+    assert toxicity.sample_labelled(docs, labels)[2] == 0
+    texts, known, shift = toxicity.sample_labelled(docs, labels, per_class=80)
+    assert (len(texts), sum(known)) == (160, 80) and shift == pytest.approx(np.log(100 / 1900))
+    even, true = (toxicity.learn_toxicity(texts, known, by).score("you zubbernack") for by in (0, shift))
+    assert np.log(true / (1 - true)) - np.log(even / (1 - even)) == pytest.approx(shift)
