@@ -14,16 +14,30 @@ from racestar.llm import decontamination, near_duplicates, queries, repeated_spa
 from racestar.operators.staging import Staging
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """Give documents without an id one that follows from the text: a number from 2^62 up, so that they
+    come after all others and equal texts get equal ids."""
+    made = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made.cast(docs.schema["doc_id"].dataType)))
+
+
+def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose id is in ``kept``; of rows with the same id and text, one."""
+    chosen = docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    return chosen.dropDuplicates(["doc_id", "text"]).select(docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    kept = queries.judge_quality(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Drop documents that the quality rules reject and rows delivered twice; fill missing ids."""
+    docs = with_ids(docs)
+    return only(docs, queries.judge_quality(docs).where("kept"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of every group of near duplicates."""
+    docs = with_ids(docs)
     groups = near_duplicates.near_duplicates(docs, shingle_words=5, similarity=0.8)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return only(docs, groups.where("doc_id = component_id"))
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
