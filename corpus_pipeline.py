@@ -47,7 +47,7 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
                              .cast(docs.schema["n_chars"].dataType))
-    return cut.where(~changed | (F.trim("text") != "")).select(docs.columns)
+    return cut.where(~changed | F.col("text").rlike(r"(?U)\S")).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,12 @@ def test_stages_keep_the_columns_and_narrow_the_documents(spark):
     assert corpus_pipeline.run(spark, folder).select("doc_id").distinct().count() == before
 
 
+def test_texts_left_with_white_space_only_are_dropped(spark):
+    shared = prose(9100, 90)
+    docs = spark.createDataFrame([(1, shared), (2, shared + "\n"), (3, f"\t{shared} \u3000\r\n"), (4, " \n")], "doc_id long, text string")
+    assert {row.doc_id for row in corpus_pipeline.drop_repeats(spark, docs, "").collect()} == {1, 4}
+
+
 def test_missing_and_repeated_ids(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     good = [prose(9000 + n, 120) for n in range(6)]
