@@ -72,12 +72,14 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, slop: int
     frequencies = postings.groupBy("word").agg(F.count("*").alias("frequency"))
     # Words of a loose match are shifted against each other, so there one rare word has to do.
     anchors = staging.keep(rare_anchors(bench, frequencies, 1 if slop else 2))
+    # A loose match lies around that word, so its own position counts too.
+    place = ["at"] if slop else []
     meetings = (postings.join(anchors, "word")
-                .groupBy("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
+                .groupBy("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift"), *place)
                 .agg(F.count("*").alias("met"), F.first("needed").alias("needed"))
                 .where("met >= needed"))
     suspects = (meetings.join(bench, "item").groupBy("doc_id")
-                .agg(F.collect_list(F.struct("item_id", "item_words", "window", "shift")).alias("suspects")))
+                .agg(F.collect_list(F.struct("item_id", "item_words", "window", "shift", *place)).alias("suspects")))
     suspects = staging.keep(suspects)
     staging.drop(postings)
 
@@ -91,13 +93,19 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, slop: int
                 exact = (start >= 0) & (F.slice(text_words, F.greatest(start, F.lit(0)) + 1, length) == wanted)
                 found = exact
                 if slop:
-                    near = F.slice(text_words, F.greatest(start - slop, F.lit(0)) + 1, length + slop)
-                    found = exact | (F.size(F.array_except(wanted, near)) == 0)
+                    # Every stretch with the rare word in it; the last that matches starts with a word of the item.
+                    at, reach = suspect["at"], length + slop
+                    stretches = F.filter(F.sequence(F.greatest(at - reach + 1, F.lit(0)), at), lambda first: F.size(
+                        F.array_except(wanted, F.slice(text_words, first + 1, reach))) == 0)
+                    near = F.when((at - start >= 0) & (at - start < length), F.array_max(stretches))
+                    found = exact | near.isNotNull()
+                    start = F.when(exact, start).otherwise(near)
                 return F.struct(suspect["item_id"].alias("item_id"), F.greatest(start, F.lit(0)).alias("start"),
                                 length.alias("length"), exact.alias("exact"), found.alias("found"))
 
             offsets = F.sequence(F.lit(0), F.size(suspect["item_words"]) - length)
-            return F.filter(F.transform(offsets, look), lambda hit: hit["found"])
+            hits = F.filter(F.transform(offsets, look), lambda hit: hit["found"])
+            return F.array_distinct(hits) if slop else hits
         return windows_at
 
     nothing = F.expr("cast(array() as array<struct<item_id: string, start: int, length: int, exact: boolean>>)")

@@ -132,6 +132,18 @@ def test_exact_and_loose_passages(spark, none):
     assert decontamination.find_passages(none, items).count() == 0
 
 
+def test_loose_passages_reach_both_ways_from_the_rarest_word(spark):
+    words = [f"w{n}" for n in range(13)]
+    for rarest in (0, 6, 12):
+        common = " ".join(word for word in words if word != words[rarest])
+        texts = [" ".join([*words[:at], "between", *words[at:]]) for at in range(1, 13)]
+        texts += [" ".join(["before", *reversed(words), "after"]), " ".join([*words[:4], "two", "more", *words[4:]]), common, common]
+        rows = found(decontamination.find_passages(
+            spark.createDataFrame([*enumerate(texts)], "doc_id int, text string"),
+            spark.createDataFrame([(1, " ".join(words))], "item_id int, text string"), slop=1))
+        assert [[(p.start, p.exact) for p in rows[i].passages] for i in range(16)] == [[(0, False)]] * 12 + [[(1, False)], [], [], []]
+
+
 def test_languages_held_out(spark, docs, none):
     letters = {"aa": "ka lo mi ne ru".split(), "bb": "sch tz ver ung ich".split(), "cc": "ção ña que los".split()}
     rows = [(i, " ".join("".join(random.Random(i * 99 + n).choices(letters[lang], k=3)) for n in range(25)), lang)
