@@ -1,7 +1,7 @@
-"""Each text operator over the tables of a folder: documents, benchmark, labels, conversations.
+"""Each text operator over the tables of a folder: documents, benchmark, labels, embeddings, conversations.
 
-The functions take the session and the folder, run one operator over every row of its table and
-return one row per document. Tokenizer files come from the folder in TOKENIZER_DIR unless given."""
+The functions take the session and the folder, run one operator over every row of its table.
+Most return one row per document. Tokenizer files come from the folder in TOKENIZER_DIR unless given."""
 
 from __future__ import annotations
 
@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from racestar.llm import (
     chat_format,
     decontamination,
+    fingerprints,
+    hard_negatives,
     language_id,
     near_duplicates,
     quality_rules,
+    ranked_search,
     repeated_spans,
     sampled_pieces,
     token_counts,
@@ -124,3 +127,22 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.learn_toxicity(*toxicity.sample_labelled(docs, labels.where(_fold(5) != 0)))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def alike_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in at most four bits, link by link."""
+    return fingerprints.fingerprint_groups(_table(spark, folder, "documents"))
+
+
+def training_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector and its five best positives. Every seventh vector is
+    filed under the next label, so that some look like what they are not."""
+    relabelled = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), relabelled.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
