@@ -16,6 +16,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from racestar.operators.staging import Staging
+
 _ROW_TAG = "__row_tag"
 _PART = "__part"
 _POS_MASK = (1 << 33) - 1
@@ -26,19 +28,9 @@ def _order_exprs(order: Sequence[str | Column]) -> list[Column]:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise a frame as a Parquet table in the session's checkpoint folder (shared
-    storage on a cluster) and return it read back, which cuts its lineage.
-
-    Unlike ``DataFrame.checkpoint``, which computes an unpersisted plan twice (once for the
-    action, once to save it), this writes the frame once, in a columnar format."""
-    import os
-    import uuid
-
-    from racestar.session import ensure_checkpoint_dir
-
-    path = os.path.join(ensure_checkpoint_dir(df.sparkSession), "racestar-staging", uuid.uuid4().hex)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Materialise a frame on shared storage for as long as the application runs, and return it read
+    back, which cuts its lineage. Unlike ``DataFrame.checkpoint`` this computes the frame once."""
+    return Staging(df.sparkSession).keep(df)
 
 
 def number_rows(df: DataFrame, order: Sequence[str | Column], id_col: str,

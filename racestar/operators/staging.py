@@ -51,6 +51,11 @@ class Staging:
         self._paths[id(kept)] = path
         return kept
 
+    def clear(self) -> None:
+        """Remove all tables that ``keep`` returned so far."""
+        self._fs.delete(self.spark._jvm.org.apache.hadoop.fs.Path(self.root), True)
+        self._paths.clear()
+
     def drop(self, *tables: DataFrame) -> None:
         """Remove tables returned by ``keep``; frames derived from them can't be read afterwards."""
         for table in tables:

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from racestar.config import RAW_NAMES
 from racestar.operators.keys import checkpointed
 from racestar.operators.profiling import table_sizes
+from racestar.operators.staging import Staging
 from racestar.plans import bronze as bronze_plan
 from racestar.plans import gold as gold_plan
 from racestar.plans import silver as silver_plan
-from racestar.plans import views as view_plan
+from racestar.plans.stored_views import STORED_VIEWS
 from racestar.plans.views import Star
 from racestar.sources.warehouse import Warehouse
 
@@ -38,18 +39,6 @@ FACT = "gold.fct_results"
 # The tables a refresh writes, in build order, as the layer overview lists them.
 REFRESH_TABLES = [BRONZE, LOOKUP, SILVER, DIM_EVENT, DIM_ATHLETE, DIM_COUNTRY, DIM_DATE, FACT]
 
-# View name -> function of the star schema.
-VIEWS: dict[str, Callable[[Star], DataFrame]] = {
-    "vw_distance_fastest_ten_per_event": view_plan.distance_fastest_ten_per_event,
-    "vw_distance_avg_time_by_age_group": view_plan.distance_avg_time_by_age_group,
-    "vw_time_longest_ten_per_event": view_plan.time_longest_ten_per_event,
-    "vw_time_avg_distance_by_age_group": view_plan.time_avg_distance_by_age_group,
-    "vw_multiday_longest_ten": view_plan.multiday_longest_ten,
-    "vw_multiday_results_by_country": view_plan.multiday_results_by_country,
-    "vw_results_per_year": view_plan.results_per_year,
-    "vw_results_by_country": view_plan.results_by_country,
-}
-
 
 class RacePipeline:
     """Builds the race-results warehouse from a results file and a country lookup file."""
@@ -59,6 +48,7 @@ class RacePipeline:
         self.results_path = results_path
         self.countries_path = countries_path
         self.warehouse = Warehouse(spark, root)
+        self._staging = Staging(spark)
         self._classified: DataFrame | None = None
         self._bronze_classified: DataFrame | None = None
         self._builders: dict[str, Callable[[], DataFrame]] = {
@@ -121,11 +111,11 @@ class RacePipeline:
         lookup = self.table(LOOKUP)
         # Parse once: the key tables, silver and the quarantine all read this staged copy
         # (also a lineage cut, so a failed join stage never re-runs the parsing).
-        self._classified = checkpointed(silver_plan.classified_results(raw.select(*RAW_NAMES)))
+        self._classified = self._staging.keep(silver_plan.classified_results(raw.select(*RAW_NAMES)))
         self._bronze_classified = None
         kept = silver_plan.kept_from_classified(self._classified)
-        events = self.warehouse.write(silver_plan.event_keys(kept), EVENT_KEYS)
-        athletes = self.warehouse.write(silver_plan.athlete_keys(kept),
+        events = self.warehouse.write(silver_plan.event_keys(kept, self._staging.keep), EVENT_KEYS)
+        athletes = self.warehouse.write(silver_plan.athlete_keys(kept, self._staging.keep),
                                         ATHLETE_KEYS)
         return self.warehouse.write(silver_plan.silver_from_keys(kept, events, athletes, lookup), SILVER)
 
@@ -160,7 +150,7 @@ class RacePipeline:
         if not self.warehouse.exists(SILVER):
             self.build_silver()
         silver = self.warehouse.read(SILVER, row_key="__row_key")
-        fact = gold_plan.fct_results(silver, self.table(DIM_DATE), tiebreak="__row_key")
+        fact = gold_plan.fct_results(silver, self.table(DIM_DATE), self._staging.keep, tiebreak="__row_key")
         return self.warehouse.write(fact, FACT, partition_by=["event_type"])
 
     def partition_silver(self) -> DataFrame:
@@ -200,14 +190,29 @@ class RacePipeline:
 
     # -- whole refresh ----------------------------------------------------------------------
     def publish_views(self) -> dict[str, DataFrame]:
+        """Store every view in the catalog as ``gold.<name>``, over the gold tables by name, and make it
+        a view of this session, over this warehouse's own tables."""
         star = self.star()
-        return {name: self.warehouse.publish_view(fn(star), name) for name, fn in VIEWS.items()}
+        tables = {"fact": FACT, "dim_event": DIM_EVENT, "dim_athlete": DIM_ATHLETE, "dim_country": DIM_COUNTRY, "dim_date": DIM_DATE}
+        for name, query in STORED_VIEWS.items():
+            self.warehouse.store_view(f"gold.{name}", query.format(**tables))
+        return {name: self.warehouse.publish_view(star.view(name), name) for name in STORED_VIEWS}
+
+    def register_all(self) -> None:
+        """Make the tables and views of an earlier refresh readable by name in this catalog."""
+        for name in [*REFRESH_TABLES, EVENT_KEYS, ATHLETE_KEYS, REJECTED]:
+            self.warehouse.register_stored(name)
+        self.publish_views()
 
     def full_refresh(self) -> DataFrame:
         """Rebuild every batch table and view from the two input files; returns the row and
-        column counts of the tables written."""
+        column counts of the tables written. Versions of this pipeline that the refresh replaced and
+        its intermediate tables are removed."""
         for name in REFRESH_TABLES:
             self._builders[name]()
         self.build_rejected()
         self.publish_views()
+        self._classified = self._bronze_classified = None
+        self._staging.clear()
+        self.warehouse.drop_superseded()
         return table_sizes({name: self.warehouse.read(name) for name in REFRESH_TABLES})

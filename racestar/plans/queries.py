@@ -65,7 +65,7 @@ def _star(spark, folder) -> views.Star:
 
 def _view(spark, folder, name: str) -> DataFrame:
     pipe = pipeline_for(spark, folder)
-    return pipe.warehouse.publish_view(P.VIEWS[f"vw_{name}"](pipe.star()), f"vw_{name}")
+    return pipe.warehouse.publish_view(pipe.star().view(f"vw_{name}"), f"vw_{name}")
 
 
 # -- ingestion and stages ------------------------------------------------------------------

@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racestar.functions.bands import age_band
-from racestar.functions.rounding import (exact_sum_distance, exact_sum_int, round_half_away,
-                                         rounded_ratio)
-from racestar.operators.ranking import top_n, top_n_per_group
+from racestar.functions.rounding import exact_sum_int, round_half_away, rounded_ratio
 from racestar.operators.profiling import HLL_LG_K
-
-LEADERBOARD_SIZE = 10
+from racestar.operators.ranking import top_n
+from racestar.plans.stored_views import STORED_VIEWS
 
 
 @dataclass
@@ -30,6 +28,10 @@ class Star:
     dim_country: DataFrame
     dim_date: DataFrame
 
+    def view(self, name: str) -> DataFrame:
+        """The published view of that name over these tables."""
+        return self.fact.sparkSession.sql(STORED_VIEWS[name], **vars(self))
+
 
 def _countries(star: Star) -> DataFrame:
     """The country dimension. No hint: the planner broadcasts it from its measured size
@@ -42,119 +44,46 @@ def _measured(star: Star, event_type: str, measure: str) -> DataFrame:
     return star.fact.where((F.col("event_type") == event_type) & F.col(measure).isNotNull())
 
 
-def _star_rows(facts: DataFrame, star: Star) -> DataFrame:
-    """Facts inner-joined to event, athlete and country (the fact's own country code)."""
-    ev = star.dim_event.select("event_id", "event_name", "event_distance_value", "event_distance_unit")
-    ath = star.dim_athlete.select("athlete_id", "athlete_gender")
-    ctry = _countries(star).select("country_code", "country_name")
-    return facts.join(ev, "event_id").join(ath, "athlete_id").join(ctry, "country_code")
-
-
-def _with_country(facts: DataFrame, star: Star) -> DataFrame:
-    """Facts that have a country, with its name: all that a ranking looks at."""
-    return facts.join(_countries(star).select("country_code", "country_name"), "country_code")
-
-
-def _with_names(ranked: DataFrame, star: Star) -> DataFrame:
-    """Ranked facts with event and athlete. Both dimensions hold every key of the fact, so joining them
-    after the ranking drops nothing and touches only the rows that are left."""
-    ev = star.dim_event.select("event_id", "event_name", "event_distance_value", "event_distance_unit")
-    return ranked.join(ev, "event_id").join(star.dim_athlete.select("athlete_id", "athlete_gender"), "athlete_id")
-
-
-def distance_fastest_ten_per_event(star: Star, n: int = LEADERBOARD_SIZE) -> DataFrame:
+def distance_fastest_ten_per_event(star: Star) -> DataFrame:
     """Ten fastest results of every fixed-distance event, over all its years; equal times are
     numbered by result_id, then country name (a repeated lookup code repeats a result)."""
-    rows = _with_country(_measured(star, "distance", "performance_seconds"), star)
-    ranked = top_n_per_group(rows, ["event_id"], [F.asc("performance_seconds"), F.asc("result_id"),
-                              F.asc_nulls_first("country_name")],
-                             n, "rank_in_event")
-    return _with_names(ranked, star).select(
-        "event_name", "event_distance_value", "event_distance_unit", "athlete_id", "athlete_gender",
-        "country_name", "performance_seconds", "age_at_event", F.col("rank_in_event").cast("int"),
-    )
+    return star.view("vw_distance_fastest_ten_per_event")
 
 
-def time_longest_ten_per_event(star: Star, n: int = LEADERBOARD_SIZE) -> DataFrame:
+def time_longest_ten_per_event(star: Star) -> DataFrame:
     """Ten longest distances of every fixed-time event, over all its years."""
-    rows = _with_country(_measured(star, "time", "performance_distance"), star)
-    ranked = top_n_per_group(rows, ["event_id"], [F.desc("performance_distance"), F.asc("result_id"),
-                              F.asc_nulls_first("country_name")], n, "rank_in_event")
-    return _with_names(ranked, star).select(
-        "event_name", F.col("event_distance_value").alias("event_hours"), "athlete_id",
-        "athlete_gender", "country_name", "performance_distance", "performance_unit",
-        "age_at_event", F.col("rank_in_event").cast("int"),
-    )
+    return star.view("vw_time_longest_ten_per_event")
 
 
-def multiday_longest_ten(star: Star, n: int = LEADERBOARD_SIZE) -> DataFrame:
+def multiday_longest_ten(star: Star) -> DataFrame:
     """The ten longest multi-day distances over all events."""
-    rows = _with_country(_measured(star, "multi_day", "performance_distance"), star)
-    best = top_n(rows, [F.desc("performance_distance"), F.asc("result_id"),
-                      F.asc_nulls_first("country_name")], n)
-    return _with_names(best, star).select(
-        "event_name", F.col("event_distance_value").alias("event_days"), "athlete_id",
-        "athlete_gender", "country_name", "performance_distance", "age_at_event",
-    )
+    return star.view("vw_multiday_longest_ten")
 
 
 def distance_avg_time_by_age_group(star: Star) -> DataFrame:
     """Results, mean seconds (0 places) and mean hours (2 places) per age band of
     fixed-distance results; ordered by band label as text."""
-    rows = _measured(star, "distance", "performance_seconds").withColumn("age_group", age_band("age_at_event"))
-    agg = rows.groupBy("age_group").agg(F.count(F.lit(1)).alias("num_results"),
-                                        exact_sum_int("performance_seconds").alias("__s"))
-    return agg.select(
-        "age_group", "num_results",
-        rounded_ratio(F.col("__s"), F.col("num_results"), 0).alias("avg_seconds"),
-        rounded_ratio(F.col("__s"), F.col("num_results") * F.lit(3600), 2).alias("avg_hours"),
-    ).orderBy("age_group")
+    return star.view("vw_distance_avg_time_by_age_group")
 
 
 def time_avg_distance_by_age_group(star: Star) -> DataFrame:
     """Results and mean distance (2 places) per age band of fixed-time results."""
-    rows = _measured(star, "time", "performance_distance").withColumn("age_group", age_band("age_at_event"))
-    agg = rows.groupBy("age_group").agg(F.count(F.lit(1)).alias("num_results"),
-                                        exact_sum_distance("performance_distance").alias("__s"))
-    return agg.select(
-        "age_group", "num_results",
-        rounded_ratio(F.col("__s"), F.col("num_results"), 2).alias("avg_distance"),
-    ).orderBy("age_group")
+    return star.view("vw_time_avg_distance_by_age_group")
 
 
 def multiday_results_by_country(star: Star) -> DataFrame:
     """Count, mean and longest multi-day distance per country; most results first."""
-    rows = _measured(star, "multi_day", "performance_distance").join(
-        _countries(star).select("country_code", "country_name", "continent"), "country_code")
-    agg = rows.groupBy("country_name", "continent").agg(
-        F.count(F.lit(1)).alias("num_results"),
-        exact_sum_distance("performance_distance").alias("__s"),
-        F.max("performance_distance").alias("__max"),
-    )
-    return agg.select(
-        "country_name", "continent", "num_results",
-        rounded_ratio(F.col("__s"), F.col("num_results"), 2).alias("avg_distance"),
-        round_half_away("__max", 2).alias("max_distance"),
-    ).orderBy(F.desc("num_results"), "country_name", "continent")
+    return star.view("vw_multiday_results_by_country")
 
 
 def results_per_year(star: Star) -> DataFrame:
     """Results per calendar year of the start date and event type."""
-    cal = star.dim_date.select(F.col("date_id").alias("start_date_id"), "year")
-    rows = star.fact.join(cal, "start_date_id")
-    return (rows.groupBy("year", "event_type").agg(F.count(F.lit(1)).alias("num_results"))
-            .select(F.col("year").cast("int"), "event_type", "num_results")
-            .orderBy("year", "event_type"))
+    return star.view("vw_results_per_year")
 
 
 def results_by_country(star: Star) -> DataFrame:
     """Results and exact distinct athletes per country; most results first."""
-    rows = star.fact.select("country_code", "athlete_id").join(
-        _countries(star).select("country_code", "country_name", "continent"), "country_code")
-    return (rows.groupBy("country_name", "continent")
-            .agg(F.count(F.lit(1)).alias("num_results"),
-                 F.count_distinct("athlete_id").alias("unique_athletes"))
-            .orderBy(F.desc("num_results"), "country_name", "continent"))
+    return star.view("vw_results_by_country")
 
 
 def approx_unique_athletes(star: Star, lg_k: int = HLL_LG_K) -> DataFrame:

@@ -23,17 +23,29 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv")
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some value in the files at ``path`` holds a line feed, so that a line has a quote that it
+    doesn't close, or a carriage return."""
+    lines = spark.read.text(path, lineSep="\n")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not lines.where((quotes % 2 == 1) | F.col("value").rlike(r"\r.")).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              header: bool = True, infer_schema: bool = False,
-             rename: Mapping[str, str] | None = None, multi_line: bool = True) -> DataFrame:
+             rename: Mapping[str, str] | None = None, multi_line: bool | None = None) -> DataFrame:
     """Read CSV files at ``path``.
 
     With ``schema`` the columns are bound to it; the header, when present, must carry the
     schema's names (a reordered or renamed header fails instead of silently shifting values).
     Without a schema, ``infer_schema`` chooses between inferred types and all strings.
-    Values may hold line breaks; ``multi_line=False`` lets large files that have none be split.
+    Values may hold line breaks. A file that has such values is parsed by one task; the others are
+    split over many. ``multi_line`` says which it is, where that is known; otherwise a pass over the
+    lines finds out.
     ``rename`` maps header names to output names (e.g. to snake_case).
     """
+    if multi_line is None:
+        multi_line = has_line_breaks(spark, path)
     reader = (spark.read.option("header", str(header).lower())
               .option("quote", '"').option("escape", '"')
               .option("ignoreLeadingWhiteSpace", "false")

@@ -32,6 +32,7 @@ class Warehouse:
         self._appended: set[str] = set()
         self._partition_by: dict[str, list[str]] = {}
         self._schemas: dict[str, T.StructType] = {}
+        self._written: set[str] = set()
 
     # -- naming -------------------------------------------------------------------------
     @staticmethod
@@ -101,6 +102,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(target)
+        self._written.add(target)
         if mode != "append" or name not in self._columns:
             self._columns[name] = list(df.columns)
             stored = [f for f in df.schema.fields if f.name not in set(partition_by or [])]
@@ -112,6 +114,14 @@ class Warehouse:
             self._register(layer, table, target, name)
         return self.read(name)
 
+    def drop_superseded(self) -> None:
+        """Remove the versions that this object wrote and has replaced since. Frames that were read
+        from them can't be used afterwards."""
+        for target in self._written - set(self._current.values()):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(target)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._written.discard(target)
+
     def overwrite_partitions(self, df: DataFrame, name: str) -> DataFrame:
         """Replace, in the table's current version, only the partitions that ``df`` has rows
         for (dynamic partition overwrite); other partitions stay as they are. ``df`` must not
@@ -127,6 +137,10 @@ class Warehouse:
             self._register(layer, table, self.path(name), name)
         return self.read(name)
 
+    def register_stored(self, name: str) -> None:
+        """Make a table of an earlier run readable by name in this catalog."""
+        self._register(*self.split(name), self.path(name), name)
+
     def _register(self, layer: str, table: str, target: str, name: str) -> None:
         """Point ``layer.table`` at the written folder, with the known schema so that no
         schema inference job runs."""
@@ -169,6 +183,12 @@ class Warehouse:
             df = df.select(*[F.col(_quote(c)) for c in cols + extra])
         return df
 
+    def store_view(self, name: str, query: str) -> None:
+        """Keep a view as SQL in the catalog, where every session and later run finds it."""
+        layer, view = self.split(name)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quote(layer)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {_quote(layer)}.{_quote(view)} AS {query}")
+
     def publish_view(self, df: DataFrame, view_name: str) -> DataFrame:
         """Register ``df`` as a session view and return the view queried by name."""
         df.createOrReplaceTempView(view_name)

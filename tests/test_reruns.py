@@ -41,7 +41,7 @@ def test_save_modes(spark, tmp_path):
 
 def test_queries_follow_a_changed_input(spark, tmp_path):
     for name in ("race_results", "country_codes"):
-        shutil.copy(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), tmp_path)
+        shutil.copyfile(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), tmp_path / f"{name}.parquet")
     before = queries.timed_performances(spark, str(tmp_path)).count()
     fewer = spark.read.parquet(os.path.join(data_dir("sf0.001"), "race_results.parquet")).limit(1000).toPandas()
     fewer.to_parquet(tmp_path / "race_results.parquet")
