@@ -20,14 +20,14 @@ from racestar.functions.measures import parse_measures as parse_measure_columns
 from racestar.functions.codes import normalize_country
 from racestar.operators import profiling
 from racestar.operators.dedup import duplicate_rows
-from racestar.plans import audits, careers, pipeline as P, reports, views
+from racestar.plans import audits, careers, history, pipeline as P, ratings, reports, views
 from racestar.plans.bronze import read_raw_results
 from racestar.plans.silver import raw_age
 from racestar.session import file_marks, run_root
 
 _LOCK = threading.Lock()
 _PIPELINES: dict[tuple[str, str, str], tuple[tuple, P.RacePipeline]] = {}
-INPUTS = ("race_results.parquet", "country_codes.parquet", "result_feed.parquet")
+INPUTS = ("race_results.parquet", "country_codes.parquet", "result_feed.parquet", "result_corrections.parquet")
 
 
 def pipeline_for(spark: SparkSession, folder: str, variant: str = "main") -> P.RacePipeline:
@@ -450,6 +450,30 @@ def athlete_retention(spark, folder):
     return careers.athlete_retention(_named_results(spark, folder))
 
 
+def related_events(spark, folder):
+    """For every event, the ten others that share most of its athletes."""
+    return careers.related_events(_named_results(spark, folder))
+
+
+def athlete_streaks(spark, folder):
+    """Every athlete's unbroken runs of racing years."""
+    return careers.athlete_streaks(_named_results(spark, folder))
+
+
+def course_ratings(spark, folder):
+    """Fixed-distance editions and athletes on one scale, so that times from different courses compare."""
+    return ratings.course_ratings(_named_results(spark, folder))
+
+
+def result_history(spark, folder):
+    """Write silver.result_history: every version of every result, with the time it was valid."""
+    deliveries = [spark.read.parquet(os.path.join(folder, f"{name}.parquet")).select(*RAW_NAMES, "source_file", "arrived_at")
+                  for name in ("result_feed", "result_corrections")]
+    bulk = _source(spark, folder).withColumns({"source_file": F.lit(None).cast("string"), "arrived_at": F.lit(None).cast("timestamp_ntz")})
+    versions = history.result_history(bulk.unionByName(deliveries[0]).unionByName(deliveries[1]))
+    return pipeline_for(spark, folder).warehouse.write(versions, "silver.result_history")
+
+
 # -- further reports -----------------------------------------------------------------------
 def athlete_personal_bests(spark, folder):
     """Each athlete's results, active years and best performance per event distance."""
