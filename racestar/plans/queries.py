@@ -20,7 +20,7 @@ from racestar.functions.measures import parse_measures as parse_measure_columns
 from racestar.functions.codes import normalize_country
 from racestar.operators import profiling
 from racestar.operators.dedup import duplicate_rows
-from racestar.plans import audits, careers, history, pipeline as P, ratings, reports, views
+from racestar.plans import audits, careers, clubs, history, pipeline as P, ratings, reports, views
 from racestar.plans.bronze import read_raw_results
 from racestar.plans.silver import raw_age
 from racestar.session import file_marks, run_root
@@ -474,6 +474,11 @@ def result_history(spark, folder):
     return pipeline_for(spark, folder).warehouse.write(versions, "silver.result_history")
 
 
+def club_directory(spark, folder):
+    """One name for each club, however it is spelt in the raw results."""
+    return clubs.club_directory(_raw(spark, folder))
+
+
 # -- further reports -----------------------------------------------------------------------
 def athlete_personal_bests(spark, folder):
     """Each athlete's results, active years and best performance per event distance."""
