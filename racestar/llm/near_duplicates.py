@@ -9,7 +9,7 @@ one are compared exactly.
 
 Large groups of similar documents don't need all their pairs. Every signature names a hub, the
 document that shares most with others, and its documents are compared with the hub first. Those
-linked to the same hub are in one component already; only the others are compared further, and
+connected through hubs are in one component already; only the others are compared further, and
 only where a 1024-bit parity sketch doesn't rule the pair out.
 """
 
@@ -219,20 +219,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
         may_link(own, [F.col("hub_n"), *[F.col(f"hub_{s}") for s in SKETCH]]))
     hub_links = staging.keep(linked(to_hub.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()))
 
-    # Whoever is linked to a hub goes by its name; the others by their own.
-    names = (hub_links.join(central.select(F.col("doc_id").alias("b"), "central"), "b")
-             .groupBy(F.col("a").alias("doc_id")).agg(F.max_by("b", F.struct("central", "b")).alias("linked_hub")))
-    named = (central.join(names, "doc_id", "left")
-             .withColumn("name", F.coalesce("linked_hub", "doc_id")).select("doc_id", "name"))
-    named = staging.keep(named)
-    placed = staging.keep(members.drop("central").join(named, "doc_id").join(hubs.select("signature", "hub"), "signature"))
+    # Documents go by the name of the component that hubs put them in; only different names can still meet.
+    joined = smallest_reachable(hub_links, staging).withColumnRenamed("id", "doc_id")
+    named = staging.keep(central.select("doc_id").join(joined, "doc_id", "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("name")))
+    hub_names = hubs.select("signature", "hub").join(named.select(F.col("doc_id").alias("hub"), F.col("name").alias("hub_name")), "hub")
+    placed = staging.keep(members.drop("central").join(named, "doc_id").join(hub_names, "signature"))
     staging.drop(members, hubs)
-    outside = placed.where((F.col("name") != F.col("hub")) & (F.col("doc_id") != F.col("hub")))
+    outside = placed.where(F.col("name") != F.col("hub_name"))
     left, right = outside.alias("l"), placed.alias("r")
     further = left.join(right, "signature").where(
         (F.col("l.name") != F.col("r.name"))
         & (F.col("r.doc_id") != F.col("r.hub"))
-        & ((F.col("r.name") == F.col("r.hub")) | (F.col("l.doc_id") < F.col("r.doc_id")))
+        & ((F.col("r.name") == F.col("r.hub_name")) | (F.col("l.doc_id") < F.col("r.doc_id")))
         & may_link([F.col(f"l.{c}") for c in ("n_shingles", *SKETCH)], [F.col(f"r.{c}") for c in ("n_shingles", *SKETCH)]))
     more_links = linked(further.select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")).distinct())
 

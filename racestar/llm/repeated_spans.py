@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -27,6 +28,8 @@ WORD = re.compile(r"\S+")
 CUT_WITHIN = 8
 #: A number for every byte; a word's bytes add up to its rank. White space counts nothing.
 RANKS = np.array([0 if byte in b" \n" else crc32(bytes([byte])) for byte in range(256)], np.uint32)
+#: The runs of all texts are looked up in so many parts, one after the other, to need less room at a time.
+LOOKUPS = 4
 CLOSING = np.isin(np.arange(256), list(b".!?,;:"))
 
 
@@ -96,13 +99,14 @@ def without(text: str, runs: list[dict]) -> str:
 def drop_repeated_passages(docs: DataFrame, least_words: int = 25,
                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every repeated passage of ``least_words`` words or more left only where it comes
-    first (smallest id, then position), and ``removed_sentences``, how many a text lost.
+    first (smallest id, then position), and ``removed_sentences``, how many a text lost, in place of any
+    column of that name.
 
     Letters count exactly, white space doesn't. A text that consists of repeated passages becomes
     empty; all others keep what is left, untouched. Null texts stay null. Rows that repeat an id
-    with the same text count as one document and are treated alike."""
+    with the same text count as one document and are treated alike; with another text they are another. Documents without an id come before all others and lose nothing."""
     staging = Staging(docs.sparkSession)
-    view = documents_view(docs, id_col, text_col)
+    view = documents_view(docs, id_col, text_col).withColumn("digest", F.xxhash64("text"))
     kind = view.schema["doc_id"].dataType.simpleString()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,19 +116,23 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 25,
                 rows = [(at, *run) for at, text in enumerate(part.column("text").to_pylist()) if text
                         for run in passages(text, least_words)]
                 at, run, first, last = zip(*rows) if rows else ((), (), (), ())
+                at = pa.array(at, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(run, pa.int64()), part.column("doc_id").take(pa.array(at, pa.int64())),
-                     pa.array(first, pa.int32()), pa.array(last, pa.int32())], ["run", "doc_id", "first", "last"])
-
-    runs = staging.keep(view.mapInArrow(find, f"run bigint, doc_id {kind}, first int, last int"))
-    place = F.struct("doc_id", "first")
-    # Written out, so that a very common passage can be split over tasks in the join that follows.
-    origins = staging.keep(runs.groupBy("run").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
-                           .where("origin <> latest").select("run", "origin"))
-    later = (runs.join(origins, "run").where(place != F.col("origin"))
-             .groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("__runs")))
-    later = staging.keep(later)
-    staging.drop(runs, origins)
+                    [pa.array(run, pa.int64()), part.column("doc_id").take(at), part.column("digest").take(at),
+                     pa.array(first, pa.int32()), pa.array(last, pa.int32())], ["run", "doc_id", "digest", "first", "last"])
+
+    runs = staging.keep(view.mapInArrow(find, f"run bigint, doc_id {kind}, digest bigint, first int, last int"))
+    place, repeats = F.struct("doc_id", "digest", "first"), []
+    for lookup in range(LOOKUPS):
+        part = runs.where(F.pmod("run", F.lit(LOOKUPS)) == lookup)
+        # Written out, so that a very common passage can be split over tasks in the join that follows.
+        origins = staging.keep(part.groupBy("run").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
+                               .where("origin <> latest").select("run", "origin"))
+        repeats.append(staging.keep(part.join(origins, "run").where(place != F.col("origin")).drop("run", "origin")))
+        staging.drop(origins)
+    staging.drop(runs)
+    later = staging.keep(reduce(DataFrame.union, repeats).groupBy(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"))
+                         .agg(F.collect_set(F.struct("first", "last")).alias("__runs")))
 
     @F.pandas_udf("text string, removed int")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -136,8 +144,8 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 25,
     def mended(column: str) -> Column:
         return F.when(F.col("__runs").isNull(), F.col(column) if column == text_col else F.lit(0))
 
-    joined = docs.join(later.withColumnRenamed("doc_id", "__id"), F.col(id_col) == F.col("__id"), "left")
+    joined = docs.join(later, (F.col(id_col) == F.col("__id")) & (F.xxhash64(text_col) == F.col("__digest")), "left")
     joined = joined.withColumn("__cut", cut(F.when(F.col("__runs").isNotNull(), F.col(text_col)), F.col("__runs")))
     return joined.select(
-        *[mended(c).otherwise(F.col("__cut.text")).alias(c) if c == text_col else F.col(c) for c in docs.columns],
+        *[mended(c).otherwise(F.col("__cut.text")).alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "removed_sentences"],
         mended("").otherwise(F.col("__cut.removed")).alias("removed_sentences"))

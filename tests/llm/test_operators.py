@@ -262,3 +262,12 @@ def test_toxicity_keeps_the_true_odds_however_many_labels_are_used(spark):
     assert (len(texts), sum(known)) == (160, 80) and shift == pytest.approx(np.log(100 / 1900))
     even, true = (toxicity.learn_toxicity(texts, known, by).score("you zubbernack") for by in (0, shift))
     assert np.log(true / (1 - true)) - np.log(even / (1 - even)) == pytest.approx(shift)
+
+
+def test_texts_that_share_an_id_are_cut_each_by_itself(spark):
+    shared = prose(9200, 80)
+    rows = [(1, shared, 5), (2, prose(9201, 90) + " " + shared, 5), (2, shared, 5), (2, "short", 5), (None, "none", 5)]
+    found = repeated_spans.drop_repeated_passages(spark.createDataFrame(rows, "doc_id int, text string, removed_sentences int"))
+    assert found.columns == ["doc_id", "text", "removed_sentences"]
+    texts = {(row.doc_id, row.text): row.removed_sentences for row in found.collect()}
+    assert texts[1, shared] == texts[2, "short"] == 0 and texts[2, ""] > 0 and len(texts) == 5

@@ -36,3 +36,9 @@ def test_missing_and_repeated_ids(spark):
     assert len(found) == 5 and {(1, good[0]), (2, good[1]), (3, good[2])} < set(found)
     alone = corpus_pipeline.keep_one_of_each(spark, given, folder).collect()
     assert sorted(row.text or "" for row in alone) == sorted([*good[:5], "too short", ""])
+
+
+def test_short_ids_can_be_missing_too(spark):
+    docs = spark.createDataFrame([(1, prose(9300, 120)), (None, prose(9301, 120))], "doc_id int, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted(row.doc_id < 2**62 for row in kept) == [False, True]
