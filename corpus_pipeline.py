@@ -16,9 +16,10 @@ from racestar.operators.staging import Staging
 
 def with_ids(docs: DataFrame) -> DataFrame:
     """Give documents without an id one that follows from the text: a number from 2^62 up, so that they
-    come after all others and equal texts get equal ids."""
+    come after all others and equal texts get equal ids. Whole numbers become 64-bit ones for that."""
     made = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
-    return docs.withColumn("doc_id", F.coalesce("doc_id", made.cast(docs.schema["doc_id"].dataType)))
+    kind = "string" if docs.schema["doc_id"].dataType.typeName() == "string" else "bigint"
+    return docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast(kind), made.cast(kind)))
 
 
 def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
