@@ -3,8 +3,7 @@
 Candidates come from partition-and-enumerate signatures. Two sets of about the same size that are
 similar enough differ in few elements. The shingles are dealt by hash into more parts than half of
 that difference, so the two sets agree in some part up to one element. Each part is cut into
-three pieces, and every choice of two pieces is a signature: one piece can hold the odd element,
-and the other two are equal. Similar sets therefore always share a signature, and sets that share
+two pieces, and each piece is a signature: one can hold the odd element, and the other is equal. Similar sets therefore always share a signature, and sets that share
 one are compared exactly.
 
 Large groups of similar documents don't need all their pairs. Every signature names a hub, the
