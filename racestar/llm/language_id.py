@@ -8,29 +8,29 @@ gets the language whose prototype points most nearly the same way.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racestar.llm.text import documents_view
 
 DIMENSIONS = 1024
-LETTERS = 4096  # vectors; letters beyond share one with an earlier letter
+LETTER_BITS = 21  # of a code point
 BLOCK = 4096  # three-letter vectors built at once, which bounds memory on very long texts
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
-@lru_cache(maxsize=1)
-def letter_vectors() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The letters' vectors, rotated twice, once and not at all."""
-    plain = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (LETTERS, DIMENSIONS))
-    return np.roll(plain, 2, axis=1), np.roll(plain, 1, axis=1), plain
+@lru_cache(maxsize=1 << 14)
+def letter_vectors(letter: int) -> np.ndarray:
+    """The letter's own random vector, rotated twice, once and not at all."""
+    plain = np.random.default_rng(letter).choice(np.array([-1, 1], np.int8), DIMENSIONS)
+    return np.stack([np.roll(plain, 2), np.roll(plain, 1), plain])
 
 
 def trigrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -39,17 +39,20 @@ def trigrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     words = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
     if not words:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    codes = np.frombuffer(f" {words} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64) % LETTERS
-    return np.unique((codes[:-2] * LETTERS + codes[1:-1]) * LETTERS + codes[2:], return_counts=True)
+    codes = np.frombuffer(f" {words} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    return np.unique(codes[:-2] << 2 * LETTER_BITS | codes[1:-1] << LETTER_BITS | codes[2:], return_counts=True)
 
 
 def bundle(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The sum of the three-letter vectors, each as often as it occurs."""
-    twice, once, plain = letter_vectors()
     total = np.zeros(DIMENSIONS)
+    places = grams[:, None] >> LETTER_BITS * np.array([2, 1, 0]) & (1 << LETTER_BITS) - 1
+    letters, places = np.unique(places, return_inverse=True)
+    places = places.reshape(-1, 3)
+    vectors_of = np.array([letter_vectors(letter) for letter in letters.tolist()], np.int8).reshape(-1, 3, DIMENSIONS)
     for start in range(0, len(grams), BLOCK):
-        part = grams[start:start + BLOCK]
-        vectors = twice[part // LETTERS**2] * once[part // LETTERS % LETTERS] * plain[part % LETTERS]
+        first, second, third = places[start:start + BLOCK].T
+        vectors = vectors_of[first, 0] * vectors_of[second, 1] * vectors_of[third, 2]
         total += counts[start:start + BLOCK].astype(np.float32) @ vectors.astype(np.float32)
     return total
 

@@ -155,6 +155,9 @@ def test_languages_held_out(spark, docs, none):
     odd = found(language_id.identify_language(docs, model))
     assert all((odd[i].lang_pred, odd[i].score) == ("und", 0) for i in (0, 1, 2))
     assert language_id.learn_prototypes(none.withColumn("lang", F.lit("x"))) == {}
+    # Signs that count as numbers are no letters, and letters of large alphabets have vectors of their own.
+    assert not len(language_id.trigrams("½ ² ① 12")[0]) and len(language_id.trigrams("é")[0])
+    assert abs(language_id.letter_vectors(ord("a"))[2].astype(int) @ language_id.letter_vectors(4096 + ord("a"))[2]) < 200
 
 
 def test_segmentations_differ_and_decode(docs, texts):
