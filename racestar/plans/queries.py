@@ -18,9 +18,9 @@ from racestar.config import RAW_NAMES
 from racestar.functions.dates import calendar_attributes, date_spine, parse_event_dates
 from racestar.functions.measures import parse_measures as parse_measure_columns
 from racestar.functions.codes import normalize_country
-from racestar.operators import profiling
+from racestar.operators import dependencies, profiling
 from racestar.operators.dedup import duplicate_rows
-from racestar.plans import audits, careers, clubs, history, pipeline as P, ratings, reports, views
+from racestar.plans import audits, careers, clubs, history, pipeline as P, predictions, ratings, reports, views
 from racestar.plans.bronze import read_raw_results
 from racestar.plans.silver import raw_age
 from racestar.session import file_marks, run_root
@@ -465,6 +465,11 @@ def course_ratings(spark, folder):
     return ratings.course_ratings(_named_results(spark, folder))
 
 
+def predicted_finish_times(spark, folder):
+    """Finish times of the latest season, predicted from earlier years, beside the actual ones."""
+    return predictions.predicted_finish_times(_silver(spark, folder))
+
+
 def result_history(spark, folder):
     """Write silver.result_history: every version of every result, with the time it was valid."""
     deliveries = [spark.read.parquet(os.path.join(folder, f"{name}.parquet")).select(*RAW_NAMES, "source_file", "arrived_at")
@@ -479,6 +484,11 @@ def club_directory(spark, folder):
     return clubs.club_directory(_raw(spark, folder))
 
 
+def column_dependencies(spark, folder):
+    """Which raw columns, alone or in pairs, determine which others in all but 1% of the rows."""
+    return dependencies.column_dependencies(_raw(spark, folder))
+
+
 # -- further reports -----------------------------------------------------------------------
 def athlete_personal_bests(spark, folder):
     """Each athlete's results, active years and best performance per event distance."""
