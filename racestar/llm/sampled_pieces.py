@@ -30,9 +30,7 @@ from racestar.llm.near_duplicates import mix
 from racestar.llm.text import documents_view
 
 SPACE = "▁"
-LONGEST = 16  # characters of the longest piece
-#: A word with the blanks before it. Longer runs are cut here, which only bars pieces across the cut.
-WORDS = re.compile(f"{SPACE}{{0,16}}[^{SPACE}]{{1,48}}|{SPACE}{{1,16}}")
+WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")  # a word with the blanks before it
 BATCH = 200_000  # characters worked on at once
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -56,6 +54,7 @@ class PieceTable:
         plain = [i for i in range(size) if not (self.model.is_control(i) or self.model.is_unknown(i)
                                                 or self.model.is_byte(i) or self.model.is_unused(i))]
         self.bytes = np.array([self.model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
+        self.longest = max(len(self.model.id_to_piece(i)) for i in plain)  # characters
         hashes = np.array([self.hash(self.model.id_to_piece(i)) for i in plain], np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(plain)[order]
@@ -95,7 +94,7 @@ class Lattice:
         left = np.repeat(self.starts[1:], lengths) - np.arange(size)  # characters to the word's end
         begins, sizes, pieces, logs = [], [], [], []
         at, running = np.arange(size), np.zeros(size, np.uint64)
-        for length in range(1, LONGEST + 1):
+        for length in range(1, table.longest + 1):
             fits = left[at] >= length
             at, running = at[fits], running[fits]
             running = running * BASE + letters[at + (length - 1)] + np.uint64(1)
@@ -214,8 +213,10 @@ def search(lattice: Lattice, first: Found, draws: list[Ways], words: np.ndarray,
         begin = int(old.way.begins[word])
         links = old.way.links[begin:piece].tolist()
         place = int(lattice.starts[words[word]] + lattice.lengths[links].sum())
-        luck = uniform(np.full(64, key), 2000 + number, np.arange(64))
-        while place < lattice.starts[words[word] + 1]:
+        end = int(lattice.starts[words[word] + 1])
+        most = len(links) + end - place  # pieces of the word
+        luck = uniform(np.full(most, key), 2000 + number, np.arange(most))
+        while place < end:
             a = int(lattice.first[place])
             chances = np.exp(lattice.logs[a:a + lattice.count[place]])
             if len(links) == piece - begin:

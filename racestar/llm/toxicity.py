@@ -72,7 +72,7 @@ def build_dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, by
 
     A word marks toxic texts if at least one in fifty of them has it, and its share there is twenty
     times that among ordinary texts."""
-    seen, common = (Counter(word for text in texts for word in set(text.lower().split())) for texts in (toxic, ordinary))
+    seen, common = (Counter(word for text in texts for word in dict.fromkeys(text.lower().split())) for texts in (toxic, ordinary))
     marks = [word for word, n in seen.most_common()
              if n >= max(2, 0.02 * len(toxic)) and (n + 0.5) / (len(toxic) + 1) > 20 * (common[word] + 0.5) / (len(ordinary) + 1)]
     base = " ".join(word for word, _ in reversed(common.most_common(ORDINARY_WORDS)))
@@ -98,9 +98,13 @@ def learn_toxicity(texts: Iterable[str | None], labels: Iterable[int], log_odds_
     Where toxic texts are rarer or more common among these than in truth, ``log_odds_shift``, the log of
     the true odds less that of the odds here, puts the scores right.
 
-    Copies count once. Without toxic or without ordinary texts, the score is the share of toxic ones
+    Copies count once, as toxic if at least half of their labels say so. Without toxic or without ordinary texts, the score is the share of toxic ones
     as far as it is known, or 0.01."""
-    rows = sorted({text: label for text, label in zip(texts, labels) if text}.items(), key=lambda r: hash_of(r[0]))
+    votes = Counter()
+    for text, label in zip(texts, labels):
+        if text:
+            votes[text] += 1 if label else -1
+    rows = sorted(((text, int(vote >= 0)) for text, vote in votes.items()), key=lambda r: hash_of(r[0]))
     split = [[text for text, label in rows if label == kind] for kind in (1, 0)]
     build = [texts[::2] for texts in split]
     model = ToxicityModel(*build_dictionaries(*build))

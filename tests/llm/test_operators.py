@@ -274,3 +274,57 @@ def test_texts_that_share_an_id_are_cut_each_by_itself(spark):
     assert found.columns == ["doc_id", "text", "removed_sentences"]
     texts = {(row.doc_id, row.text): row.removed_sentences for row in found.collect()}
     assert texts[1, shared] == texts[2, "short"] == 0 and texts[2, ""] > 0 and len(texts) == 5
+
+
+def test_second_samples_and_inclusion_match_all_segmentations():
+    """Samples of one short word under many keys, against every way to cut it and its probability."""
+    with open(MODEL, "rb") as file:
+        table = sampled_pieces.PieceTable(file.read())
+    logs = dict(zip(table.ids.tolist(), table.logs))
+
+    def ways(rest):
+        if not rest:
+            return {(): 0.0}
+        pieces = [(end, table.model.piece_to_id(rest[:end])) for end in range(1, len(rest) + 1)]
+        return {(piece, *more): logs[piece] + log for end, piece in pieces if piece in logs for more, log in ways(rest[end:]).items()}
+
+    every = ways("\u2581the")
+    total = np.logaddexp.reduce(list(every.values()))
+    chance = {way: float(np.exp(log - total)) for way, log in every.items()}
+    count = 20_000
+    keys = near_duplicates.mix(np.arange(1, count + 1, dtype=np.uint64))
+    drawn = [[(tuple(pieces.tolist()), log, included) for pieces, log, included in samples]
+             for samples in sampled_pieces.sample_texts(["the"] * count, keys, 2, table)]
+    seen = [Counter(samples[n][0] for samples in drawn) for n in range(2)]
+    weights = Counter()
+    for samples in drawn:
+        assert samples[0][0] != samples[1][0]
+        for way, log, included in samples:
+            assert np.exp(log) == pytest.approx(chance[way])
+            weights[way] += np.exp(-included) / count
+    for way, p in chance.items():
+        second = sum(q * p / (1 - q) for other, q in chance.items() if other != way)
+        assert seen[0][way] / count == pytest.approx(p, abs=0.015) and seen[1][way] / count == pytest.approx(second, abs=0.015)
+        if p > 0.05:  # weighted by inclusion, every way counts once
+            assert weights[way] == pytest.approx(1, abs=0.1)
+
+
+def test_pieces_cross_every_place_of_a_long_word():
+    with open(MODEL, "rb") as file:
+        table = sampled_pieces.PieceTable(file.read())
+    text = "there" * 40
+    keys = near_duplicates.mix(np.arange(1, 301, dtype=np.uint64))
+    crossed = set()
+    for samples in sampled_pieces.sample_texts([text] * 300, keys, 2, table):
+        for pieces, _, _ in samples:
+            assert table.model.decode(pieces.tolist()) == text
+            ends = np.cumsum([len(table.model.id_to_piece(int(piece))) for piece in pieces])
+            crossed |= set(range(1, len(text) + 1)) - set(ends.tolist())
+    assert crossed >= set(range(1, len(text)))
+
+
+def test_toxicity_follows_labels_not_their_order():
+    # Made-up insults stand in for toxic words.
+    rows = [(prose(i, 40) + " you zubbernack" * (i % 3 == 0), int(i % 3 == 0)) for i in range(120)]
+    rows += [(text, 1 - label) for text, label in rows[:20]] + rows[:20]
+    assert toxicity.learn_toxicity(*zip(*rows)) == toxicity.learn_toxicity(*zip(*reversed(rows)))
