@@ -13,7 +13,7 @@ from racestar.functions.measures import event_type
 from racestar.operators.keys import checkpointed, number_rows
 
 DIM_EVENT_COLUMNS = ["event_id", "event_name", "event_distance_value", "event_distance_unit", "event_type"]
-
+YEAR_IDS = 10**12  # result ids that each event year has for itself in an updatable fact table
 
 
 def dim_event(silver: DataFrame) -> DataFrame:
@@ -93,3 +93,24 @@ def fct_results(silver: DataFrame, calendar: DataFrame,
     order = RESULT_ORDER + ([tiebreak] if tiebreak else [])
     numbered = number_rows(rows, order, "result_id", materialize=materialize)
     return numbered.select(*FACT_COLUMNS)
+
+
+def updated_athletes(athletes: DataFrame, silver: DataFrame, changed: DataFrame) -> DataFrame:
+    """The athlete dimension with the athletes in ``changed`` (athlete_id) worked out anew from silver."""
+    anew = dim_athlete(silver.join(changed, "athlete_id", "left_semi"))
+    return athletes.join(changed, "athlete_id", "left_anti").unionByName(anew)
+
+
+def yearly_facts(silver: DataFrame, calendar: DataFrame, tiebreak: str,
+                 materialize: Callable[[DataFrame], DataFrame] = checkpointed) -> DataFrame:
+    """The facts of some event years, with ``year_of_event`` to partition them by.
+
+    Results are numbered within their year in the order of :func:`fct_results`, after the year times
+    ``YEAR_IDS``, so that a year can be replaced without renumbering the others."""
+    rows = fact_rows(silver, calendar, ["year_of_event", tiebreak])
+    numbered = number_rows(rows, ["year_of_event", *RESULT_ORDER, tiebreak], "__n", materialize=materialize)
+    # One row per year, so it is bounded by the calendar.
+    firsts = numbered.groupBy(F.col("year_of_event").alias("__year")).agg(F.min("__n").alias("__first"))
+    placed = numbered.join(F.broadcast(firsts), F.col("year_of_event").eqNullSafe(F.col("__year")))
+    number = F.coalesce("year_of_event", F.lit(0)).cast("bigint") * YEAR_IDS + F.col("__n") - F.col("__first") + 1
+    return placed.withColumn("result_id", number).select(*FACT_COLUMNS, "year_of_event")

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racestar.config import RAW_NAMES
-from racestar.operators.keys import checkpointed
 from racestar.operators.profiling import table_sizes
 from racestar.operators.staging import Staging
 from racestar.plans import bronze as bronze_plan
 from racestar.plans import gold as gold_plan
 from racestar.plans import silver as silver_plan
+from racestar.plans import upsert as upsert_plan
+from racestar.plans.audits import audit_foreign_keys
 from racestar.plans.stored_views import STORED_VIEWS
 from racestar.plans.views import Star
 from racestar.sources.warehouse import Warehouse
@@ -160,27 +161,62 @@ class RacePipeline:
         return self.warehouse.write(laid_out, SILVER, partition_by=["year_of_event"])
 
     def upsert(self, delivered: DataFrame) -> DataFrame:
-        """Merge cleaned delivered rows into silver: only the event years the delivery touches are
-        read, merged, staged and overwritten. Ids stay stable, the key tables are extended, and gold
-        tables that exist are rebuilt from the merged rows. Returns silver."""
-        from racestar.plans import upsert as upsert_plan
+        """Merge cleaned delivered rows into silver and bring the gold tables that exist up to date;
+        see :meth:`merge`. Returns silver."""
+        self.merge(delivered)
+        return self.table(SILVER)
 
+    def merge(self, delivered: DataFrame) -> dict[str, int]:
+        """Merge cleaned delivered rows into silver: only the event years the delivery touches are
+        read, merged, staged and overwritten. Ids stay stable and the key tables are extended. Gold
+        tables that exist follow: facts of the touched years, and athletes in the delivery.
+        Returns how many results were new, changed and unchanged."""
         self.table(SILVER)
         if self.warehouse.partition_columns(SILVER) != ["year_of_event"]:
             self.partition_silver()
-        delivered = checkpointed(delivered)
-        years, with_null = upsert_plan.touched_years(delivered)
+        staging = Staging(self.spark)
+        latest, events, athletes = upsert_plan.latest_results(
+            self.table(EVENT_KEYS), self.table(ATHLETE_KEYS), staging.keep(delivered), staging.keep)
+        latest = staging.keep(latest)
+        years, with_null = upsert_plan.touched_years(latest)
         current = upsert_plan.rows_of_years(self.table(SILVER), years, with_null)
-        merged, events, athletes = upsert_plan.upsert_silver(
-            current, self.table(EVENT_KEYS), self.table(ATHLETE_KEYS), delivered)
-        staged = checkpointed(merged)
+        changes = upsert_plan.count_changes(current, latest).first().asDict()
+        merged = upsert_plan.merge_results(current, latest)
+        merged = staging.keep(merged.repartitionByRange("year_of_event", "athlete_id"))  # few years a task
         self.warehouse.write(events, EVENT_KEYS)
         self.warehouse.write(athletes, ATHLETE_KEYS)
-        silver = self.warehouse.overwrite_partitions(staged, SILVER)
-        for name in (DIM_EVENT, DIM_ATHLETE, DIM_DATE, FACT):
-            if self.warehouse.exists(name):
-                self._builders[name]()
-        return silver
+        self.warehouse.overwrite_partitions(merged, SILVER)
+        self._update_gold(latest.select("athlete_id").distinct(), years, with_null, staging)
+        staging.clear()
+        return changes
+
+    def _update_gold(self, athletes: DataFrame, years: list[int], with_null: bool, staging: Staging) -> None:
+        """Bring those gold tables that exist in line with silver after a merge."""
+        if self.warehouse.exists(DIM_EVENT):
+            self.build_dim_event()
+        if self.warehouse.exists(DIM_ATHLETE):
+            dim = gold_plan.updated_athletes(self.table(DIM_ATHLETE), self.table(SILVER), athletes)
+            self._check_unique(self.warehouse.write(dim, DIM_ATHLETE), "athlete_id", DIM_ATHLETE)
+        if self.warehouse.exists(DIM_DATE):
+            self.build_dim_date()
+        if self.warehouse.exists(FACT):
+            silver = self.warehouse.read(SILVER, row_key="__row_key")
+            by_year = self.warehouse.partition_columns(FACT) == ["year_of_event"]
+            if by_year:
+                silver = upsert_plan.rows_of_years(silver, years, with_null)
+            facts = gold_plan.yearly_facts(silver, self.table(DIM_DATE), "__row_key", staging.keep)
+            self._check_references(facts)
+            if by_year:
+                self.warehouse.overwrite_partitions(facts, FACT)
+            else:
+                self.warehouse.write(facts, FACT, partition_by=["year_of_event"])
+
+    def _check_references(self, facts: DataFrame) -> None:
+        checks = [("event_id", self.table(DIM_EVENT), "event_id", True), ("athlete_id", self.table(DIM_ATHLETE), "athlete_id", True),
+                  ("start_date_id", self.table(DIM_DATE), "date_id", False), ("end_date_id", self.table(DIM_DATE), "date_id", False)]
+        broken = [row.key_name for row in audit_foreign_keys(facts, checks).collect() if row.orphan_rows]
+        if broken:
+            raise RuntimeError(f"{FACT}: no dimension row for some {', '.join(broken)}")
 
     @staticmethod
     def _check_unique(df: DataFrame, key: str, name: str) -> None:

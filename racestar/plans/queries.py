@@ -20,9 +20,11 @@ from racestar.functions.measures import parse_measures as parse_measure_columns
 from racestar.functions.codes import normalize_country
 from racestar.operators import dependencies, profiling
 from racestar.operators.dedup import duplicate_rows
-from racestar.plans import audits, careers, clubs, history, pipeline as P, predictions, ratings, reports, views
+from racestar.plans import audits, careers, clubs, history, pipeline as P, predictions, ratings, reports, updates, views
 from racestar.plans.bronze import read_raw_results
 from racestar.plans.silver import raw_age
+from racestar.plans.updates import LINEAGE
+from racestar.plans.upsert import with_file_times
 from racestar.session import file_marks, run_root
 
 _LOCK = threading.Lock()
@@ -397,6 +399,13 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, "result_feed.parquet"))
 
 
+def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """New results and corrections as delivered after the bulk file."""
+    new, corrected = (spark.read.parquet(os.path.join(folder, f"{name}.parquet")).select(*RAW_NAMES, *LINEAGE)
+                      for name in ("result_feed", "result_corrections"))
+    return new.unionByName(corrected)
+
+
 def table_write(spark, folder):
     """Save race_results under its source header names (spaces and slash included) as a
     bronze table in overwrite mode, append the feed's same 13 columns, and read the table
@@ -425,11 +434,16 @@ def feed_upsert(spark, folder):
     from racestar.plans.silver import clean_stream_rows
 
     pipe = pipeline_for(spark, folder, variant="upsert")
-    delivered = clean_stream_rows(_feed(spark, folder).select(*RAW_NAMES, "source_file", "arrived_at"),
-                                  pipe.table(P.LOOKUP), ["source_file", "arrived_at"])
+    delivered = clean_stream_rows(with_file_times(_feed(spark, folder).select(*RAW_NAMES, *LINEAGE)), pipe.table(P.LOOKUP), LINEAGE)
     return pipe.upsert(delivered)
 
 
+def warehouse_updates(spark, folder):
+    """Build the warehouse from the bulk file, then merge new results and corrections month by month;
+    what each month's run delivered and changed."""
+    return updates.run_updates(pipeline_for(spark, folder, variant="updates"), _deliveries(spark, folder))
+
+
 # -- editions and careers ------------------------------------------------------------------
 def _named_results(spark: SparkSession, folder: str) -> DataFrame:
     return careers.known_athletes(_silver(spark, folder), pipeline_for(spark, folder).table(P.ATHLETE_KEYS))
@@ -472,10 +486,8 @@ def predicted_finish_times(spark, folder):
 
 def result_history(spark, folder):
     """Write silver.result_history: every version of every result, with the time it was valid."""
-    deliveries = [spark.read.parquet(os.path.join(folder, f"{name}.parquet")).select(*RAW_NAMES, "source_file", "arrived_at")
-                  for name in ("result_feed", "result_corrections")]
     bulk = _source(spark, folder).withColumns({"source_file": F.lit(None).cast("string"), "arrived_at": F.lit(None).cast("timestamp_ntz")})
-    versions = history.result_history(bulk.unionByName(deliveries[0]).unionByName(deliveries[1]))
+    versions = history.result_history(bulk.unionByName(_deliveries(spark, folder)))
     return pipeline_for(spark, folder).warehouse.write(versions, "silver.result_history")
 
 

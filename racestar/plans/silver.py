@@ -80,9 +80,9 @@ def kept_from_classified(classified: DataFrame) -> DataFrame:
     }).drop("__country", "__age", "__birth_year", "reason")
 
 
-def rejected_from_classified(classified: DataFrame) -> DataFrame:
-    """The dropped rows of :func:`classified_results`: raw columns unchanged and the reason."""
-    return classified.where(F.col("reason").isNotNull()).select(*RAW_NAMES, "reason")
+def rejected_from_classified(classified: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """The dropped rows of :func:`classified_results`: raw columns unchanged, the reason, and ``carry``."""
+    return classified.where(F.col("reason").isNotNull()).select(*RAW_NAMES, "reason", *(carry or []))
 
 
 def rejected_results(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
@@ -142,7 +142,11 @@ def project_silver(df: DataFrame) -> DataFrame:
 def clean_stream_rows(raw: DataFrame, lookup: DataFrame, carry: list[str]) -> DataFrame:
     """Silver rules without surrogate ids, for rows that arrive incrementally: the source
     athlete id is kept, the event id is absent, and ``carry`` columns pass through."""
-    kept = kept_results(raw)
+    return delivered_from_kept(kept_results(raw), lookup, carry)
+
+
+def delivered_from_kept(kept: DataFrame, lookup: DataFrame, carry: list[str]) -> DataFrame:
+    """The rows of :func:`clean_stream_rows` from those of :func:`kept_results`."""
     enriched = lookup_join(kept, lookup, "athlete_country", "country_code",
                            ["country_name", "continent"], how="left")
     return enriched.select(

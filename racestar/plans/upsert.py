@@ -18,7 +18,13 @@ from racestar.config import SILVER_COLUMNS
 from racestar.operators.keys import attach_ids, checkpointed, dense_ids
 
 MERGE_KEY = ["event_id", "athlete_id", "year_of_event"]
-EVENT_COLUMNS = ["event_name", "event_distance_value", "event_distance_unit"]
+OWN_COLUMNS = [c for c in SILVER_COLUMNS if c not in ("country_name", "continent")]  # not looked up
+
+
+def with_file_times(delivered: DataFrame) -> DataFrame:
+    """Give all rows of a delivered file one ``arrived_at``, the latest of its rows: a file counts as a whole."""
+    times = delivered.groupBy("source_file").agg(F.max("arrived_at").alias("arrived_at"))
+    return delivered.drop("arrived_at").join(times, "source_file").select(delivered.columns)
 
 
 def extend_keys(existing: DataFrame, candidates: DataFrame, key_cols: list[str], id_col: str,
@@ -44,6 +50,15 @@ def upsert_silver(silver: DataFrame, event_keys: DataFrame, athlete_keys: DataFr
 
     ``event_keys`` holds (event_name, event_value, event_unit, event_id) and ``athlete_keys``
     (source_athlete_id, athlete_id). Returns the merged silver rows and both key tables."""
+    latest, events, athletes = latest_results(event_keys, athlete_keys, delivered, materialize)
+    return merge_results(silver, latest), events, athletes
+
+
+def latest_results(event_keys: DataFrame, athlete_keys: DataFrame, delivered: DataFrame,
+                   materialize: Callable[[DataFrame], DataFrame] = checkpointed
+                   ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What a delivery says last about each result, with ids and ``source_athlete_id``; and both key
+    tables with the delivery's new events and athletes."""
     rows = delivered.withColumnsRenamed({"event_distance_value": "event_value",
                                          "event_distance_unit": "event_unit",
                                          "athlete_id": "source_athlete_id"})
@@ -54,14 +69,37 @@ def upsert_silver(silver: DataFrame, event_keys: DataFrame, athlete_keys: DataFr
                        athletes, ["source_athlete_id"], "athlete_id")
     keyed = keyed.withColumnsRenamed({"event_value": "event_distance_value",
                                       "event_unit": "event_distance_unit"})
-    winners = _latest_delivery(keyed.where(F.col("source_athlete_id").isNotNull()))
+    unknown = keyed.where(F.col("source_athlete_id").isNull())
+    latest = _latest_delivery(keyed.where(F.col("source_athlete_id").isNotNull())).unionByName(unknown)
+    return latest.select(*SILVER_COLUMNS, "source_athlete_id"), events, athletes
+
+
+def merge_results(silver: DataFrame, latest: DataFrame) -> DataFrame:
+    """Silver with the results of :func:`latest_results` in place of its own ones of the same key."""
+    winners = latest.where(F.col("source_athlete_id").isNotNull())
     kept = _without_matches(silver, winners)
     # Unknown athletes share one id, so their results never replace one another.
-    unknown = keyed.where(F.col("source_athlete_id").isNull()).select(*SILVER_COLUMNS).distinct()
+    unknown = latest.where(F.col("source_athlete_id").isNull()).select(*SILVER_COLUMNS).distinct()
     unknown = _null_safe_join(unknown, silver.select(*SILVER_COLUMNS), SILVER_COLUMNS, "left_anti")
-    merged = (kept.select(*SILVER_COLUMNS).unionByName(winners.select(*SILVER_COLUMNS))
-              .unionByName(unknown.select(*SILVER_COLUMNS)))
-    return merged, events, athletes
+    return (kept.select(*SILVER_COLUMNS).unionByName(winners.select(*SILVER_COLUMNS))
+            .unionByName(unknown.select(*SILVER_COLUMNS)))
+
+
+def count_changes(silver: DataFrame, latest: DataFrame) -> DataFrame:
+    """One row: how many of the results in ``latest`` are new to silver, changed, and unchanged.
+
+    A result has changed if the set of its rows differs, columns of the country lookup aside. A result
+    without a known athlete is a row of its own, so it is new or unchanged."""
+    same_keys = _null_safe_join(silver, latest.select(*MERGE_KEY).distinct(), MERGE_KEY, "left_semi")
+    before = same_keys.select(*OWN_COLUMNS, F.lit(True).alias("was"), F.lit(False).alias("now"), F.lit(False).alias("alone"))
+    after = latest.select(*OWN_COLUMNS, F.lit(False).alias("was"), F.lit(True).alias("now"),
+                          F.col("source_athlete_id").isNull().alias("alone"))
+    rows = before.unionByName(after).groupBy(*OWN_COLUMNS).agg(*[F.bool_or(c).alias(c) for c in ("was", "now", "alone")])
+    results = rows.groupBy(*MERGE_KEY, F.when(F.col("alone"), F.struct(*OWN_COLUMNS)).alias("row")).agg(
+        F.bool_or("was").alias("known"), F.bool_and(F.col("was") == F.col("now")).alias("same"), F.bool_or("now").alias("delivered"))
+    return results.where("delivered").agg(
+        F.count_if(~F.col("known")).alias("new_results"), F.count_if(F.col("known") & ~F.col("same")).alias("changed_results"),
+        F.count_if(F.col("known") & F.col("same")).alias("unchanged_results"))
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
