@@ -3,8 +3,8 @@ can be trusted is estimated from how the rules agree, without labels.
 
 A rule says good (1), bad (-1) or abstains (0). Two hidden classes are fitted to the counts of vote
 patterns by expectation-maximisation, which gives each rule its vote rates in good and in bad
-documents. A document's probability of being good follows from its votes, so one unsure rule
-doesn't reject a document, and a rule that is hardly ever wrong can do so alone.
+documents. A document's probability of being good follows from its votes: a rule that objects where
+all others approve is outvoted. So every fault should be seen by two rules or more, each in its own way.
 
 The counts of patterns are all that reaches the driver: at most 3 to the number of rules.
 """
@@ -26,7 +26,7 @@ WINDOW = 8  # words
 SPACES = np.frombuffer(b" \t\n\v\f\r", np.uint8)
 SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals",
-            "n_letters", "n_distinct_words"]
+            "n_letters", "n_distinct_words", "n_plain", "n_lone_symbols", "n_glued_symbols"]
 
 
 def repeated_words(hashes: np.ndarray) -> int:
@@ -43,6 +43,13 @@ def repeated_words(hashes: np.ndarray) -> int:
     return int(np.count_nonzero(np.cumsum(steps)))
 
 
+def placed_symbols(data: np.ndarray) -> tuple[int, int]:
+    """How many symbols of a text stand alone between spaces, and how many follow another character."""
+    at = np.flatnonzero(np.isin(data, SYMBOLS))
+    spaced = np.concatenate([[True], np.isin(data, SPACES), [True]])  # with the text's edges
+    return int(np.count_nonzero(spaced[at] & spaced[at + 2])), int(np.count_nonzero(~spaced[at]))
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -53,6 +60,8 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 len(hashes), len(data) - seen[128:192].sum() - seen[SPACES].sum(), seen[SYMBOLS].sum(),
                 len(lines) - len(set(lines)), repeated_words(hashes), len(lines), seen[65:91].sum(),
                 seen[65:91].sum() + seen[97:123].sum(), len(np.unique(hashes)),
+                seen[48:58].sum() + seen[65:91].sum() + seen[97:123].sum() + seen[192:].sum(),
+                *(placed_symbols(data) if seen[SYMBOLS].any() else (0, 0)),
             ))
         table = np.array(rows, np.int64).reshape(-1, len(MEASURES))
         yield pa.RecordBatch.from_arrays(
@@ -82,6 +91,9 @@ def default_rules() -> dict[str, Column]:
     return {
         "repeats": vote(share("n_repeat_words", "n_words") > 0.3, share("n_repeat_words", "n_words") < 0.1),
         "symbols": vote(share("n_symbols", "n_words") > 0.2, share("n_symbols", "n_words") < 0.05),
+        # The next two see the same fault in other ways. They never approve, as that would count one merit thrice.
+        "placed_symbols": vote((share("n_lone_symbols", "n_words") > 0.1) | (share("n_glued_symbols", "n_words") > 0.2), F.lit(False)),
+        "plain": vote(share("n_plain", "word_chars") < 0.92, F.lit(False)),  # letters, digits, all beyond ASCII
         # Of a few lines, one repeated says little.
         "dup_lines": vote((share("n_dup_lines", "n_lines") > 0.3) & (F.col("n_lines") > 5),
                           share("n_dup_lines", "n_lines") < 0.1),
@@ -117,24 +129,22 @@ class VoteModel:
         return 1 / (1 + F.exp(-log_odds))
 
 
-def fit_votes(rules: tuple[str, ...], patterns: np.ndarray, counts: np.ndarray, false_alarms: float = 0.0005,
-              rounds: int = 200) -> VoteModel:
+def fit_votes(rules: tuple[str, ...], patterns: np.ndarray, counts: np.ndarray, prior: float = 0.01,
+              rounds: int = 500) -> VoteModel:
     """Fit both classes to ``patterns`` (rows of -1, 0, 1) that occur ``counts`` times.
 
-    It starts from the belief that a document nobody objects to is good. Rules are written to object
-    only to clear faults, so no rule is taken to object to more than ``false_alarms`` of the good
-    documents; else a fault that comes alone would pass for a habit of good ones. Rates are smoothed
-    by a thousandth of the corpus. Without any documents the classes stay at the first belief."""
+    It starts from the belief that a document nobody objects to is good. Each rule's rates are drawn
+    towards those of a careful rule, as if a share ``prior`` of the corpus, one document at least, had shown them.
+    Without any documents the classes stay at the first belief."""
     one_hot = (patterns[:, :, None] == np.array([-1, 0, 1])).astype(float)
     good = np.where((patterns < 0).any(axis=1), 0.1, 0.95)
-    smooth = max(0.001 * counts.sum(), 1e-3)
+    smooth = max(prior * counts.sum(), 1)
+    careful = np.array([[0.4, 0.3, 0.3], [0.002, 0.3, 0.698]])[:, None]
     for _ in range(rounds):
         weight = np.stack([(1 - good) * counts, good * counts])
-        rates = np.einsum("cp,prv->crv", weight, one_hot) + smooth * np.array([[0.5, 0.3, 0.2], [0.001, 0.3, 0.699]])[:, None]
+        rates = np.einsum("cp,prv->crv", weight, one_hot) + smooth * careful
         rates /= rates.sum(axis=2, keepdims=True)
-        objects = np.minimum(rates[1, :, :1], false_alarms)
-        rates[1] = np.hstack([objects, rates[1, :, 1:] * (1 - objects) / rates[1, :, 1:].sum(axis=1, keepdims=True)])
-        share = (weight[1].sum() + smooth) / (counts.sum() + 2 * smooth)
+        share = (weight[1].sum() + 1) / (counts.sum() + 2)
         log_odds = np.log(share / (1 - share)) + np.einsum("prv,rv->p", one_hot, np.log(rates[1] / rates[0]))
         before, good = good, 1 / (1 + np.exp(-np.clip(log_odds, -500, 500)))
         if not len(good) or np.abs(good - before).max() < 1e-9:

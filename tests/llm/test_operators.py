@@ -77,6 +77,36 @@ def test_vote_model_finds_a_lone_fault():
     assert 0.8 < model.good_share < 0.95 and min(model.accuracies().values()) > 0.5
 
 
+def test_an_unreliable_rule_is_outvoted():
+    """Made-up votes: two rules see the same bad documents; a third objects to any document as it happens."""
+    rng = np.random.default_rng(1)
+    bad = rng.random(5000) < 0.2
+    votes = np.where(rng.random((5000, 3)) < np.where(bad[:, None], [0.9, 0.9, 0.3], [0.01, 0.01, 0.3]), -1, 1)
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    model = quality_rules.fit_votes(("sure", "certain", "erratic"), patterns, counts)
+    accuracy = model.accuracies()
+    assert accuracy["erratic"] < 0.75 < 0.95 < min(accuracy["sure"], accuracy["certain"])
+    assert abs(model.good_share - 0.8) < 0.05
+
+    def odds(*votes):
+        rates = model.rates[:, range(3), np.array(votes) + 1]
+        return model.good_share / (1 - model.good_share) * np.prod(rates[1] / rates[0])
+
+    assert odds(1, 1, -1) > 10 and odds(-1, -1, 1) < 0.1
+
+
+def test_symbols_are_seen_in_several_ways(spark):
+    """Texts made up for the test: clean ones, menus and words with symbols at their ends."""
+    clean = [prose(i, 60) for i in range(80)]
+    menus = [prose(i, 60).replace(" ", " | ") for i in range(80, 90)]
+    glued = [prose(i, 60).replace(" ", "$$$ ") for i in range(90, 100)]
+    frame = spark.createDataFrame(list(enumerate(clean + menus + glued)), "doc_id long, text string")
+    rows = found(quality_rules.score_quality(frame)[0])
+    assert [i for i in rows if rows[i].quality < 0.5] == [i for i in rows if i >= 80]
+    assert (rows[80].n_lone_symbols, rows[80].n_glued_symbols) == (rows[80].n_symbols, 0)
+    assert (rows[90].n_lone_symbols, rows[90].n_glued_symbols) == (0, rows[90].n_symbols)
+
+
 @pytest.mark.parametrize("size, similarity", [(3, 0.9), (5, 0.8), (2, 0.6)])
 def test_near_duplicates_match_brute_force(docs, texts, size, similarity):
     sets = {}
