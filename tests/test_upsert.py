@@ -2,7 +2,12 @@
 
 import datetime as dt
 
-from racestar.config import SILVER_COLUMNS
+from pyspark.sql import functions as F
+
+from racestar.config import RAW_SCHEMA, SILVER_COLUMNS
+from racestar.operators.staging import Staging
+from racestar.plans import pipeline as P
+from racestar.plans.silver import clean_stream_rows
 from racestar.plans.upsert import upsert_silver
 
 SILVER_SCHEMA = ("event_id bigint, event_name string, year_of_event int, start_date date, end_date date, "
@@ -97,3 +102,28 @@ def test_feed_upsert_rewrites_only_touched_years(spark, tmp_path):
     assert pipe.table(P.SILVER).count() == pipe.table(P.FACT).count() == len(want)
     events = {r.event_id for r in merged.select("event_id").distinct().collect()}
     assert {r.event_id for r in pipe.table(P.DIM_EVENT).collect()} == events
+
+
+def test_merged_results_are_written_once(spark, tmp_path, monkeypatch):
+    """Merging writes the results of a touched year straight into silver, without a copy in between."""
+    def raw(athlete, hours):  # made-up result
+        return (2021, "05.06.2021", "Race", "50km", 10, f"{hours}:00:00 h", "Club", "SWE", 1980.0, "F", "W40", "10.0", athlete)
+
+    spark.createDataFrame([raw(i, 5) for i in range(20)], RAW_SCHEMA).write.parquet(str(tmp_path / "race_results.parquet"))
+    spark.createDataFrame([("SWE", "Sweden", "Europe")], "country_code string, country_name string, continent string").write.parquet(
+        str(tmp_path / "country_codes.parquet"))
+    pipe = P.RacePipeline.for_folder(spark, str(tmp_path), str(tmp_path / "wh"))
+    pipe.table(P.SILVER)
+    lineage = {"source_file": F.lit("f.csv"), "arrived_at": F.lit(dt.datetime(2023, 1, 1)).cast("timestamp_ntz")}
+    delivered = spark.createDataFrame([raw(3, 4), raw(99, 6)], RAW_SCHEMA).withColumns(lineage)
+    copied, keep = [], Staging.keep
+
+    def counted(staging, df):
+        kept = keep(staging, df)
+        copied.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(Staging, "keep", counted)
+    merged = pipe.upsert(clean_stream_rows(delivered, pipe.table(P.LOOKUP), list(lineage)))
+    assert copied and max(copied) == 2
+    assert merged.count() == 21 and merged.agg(F.min("performance_seconds")).first()[0] == 4 * 3600
