@@ -95,3 +95,33 @@ def test_leaderboards_limit_each_event_before_the_shuffle(spark):
     exchange = text.index("Exchange hashpartitioning(event_id")
     partial = text.index("row_number(), 10, Partial")
     assert final < exchange < partial
+
+
+def test_silver_results_are_shuffled_by_athlete_alone(spark, monkeypatch):
+    from racestar.plans import silver as S
+
+    pipe = q.pipeline_for(spark, data_dir("odd"))
+    kept = S.kept_results(pipe.table(P.BRONZE))
+    keys = pipe.table(P.EVENT_KEYS), pipe.table(P.ATHLETE_KEYS), pipe.table(P.LOOKUP)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few = S.silver_from_keys(kept, *keys)
+        assert "hashpartitioning(coalesce(event_name" not in _plan(few)
+        monkeypatch.setattr(S, "EVENTS_IN_MEMORY", 0)
+        many = S.silver_from_keys(kept, *keys)
+        assert "hashpartitioning(coalesce(event_name" in _plan(many)
+        assert sorted(map(tuple, few.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_stored_results_keep_raw_texts_only_when_dropped(spark):
+    from racestar.config import RAW_NAMES
+    from racestar.plans import silver as S
+
+    raw = q.pipeline_for(spark, data_dir("odd")).table(P.BRONZE)
+    stored = S.without_parsed_texts(S.classified_results(raw))
+    assert stored.where("reason IS NULL AND coalesce(athlete_performance, event_dates, athlete_average_speed) IS NOT NULL").count() == 0
+    dropped = S.rejected_from_classified(stored)
+    assert dropped.columns == [*RAW_NAMES, "reason"]
+    assert sorted(map(tuple, dropped.collect()), key=repr) == sorted(map(tuple, S.rejected_results(raw).collect()), key=repr)
