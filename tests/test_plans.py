@@ -125,3 +125,12 @@ def test_stored_results_keep_raw_texts_only_when_dropped(spark):
     dropped = S.rejected_from_classified(stored)
     assert dropped.columns == [*RAW_NAMES, "reason"]
     assert sorted(map(tuple, dropped.collect()), key=repr) == sorted(map(tuple, S.rejected_results(raw).collect()), key=repr)
+
+
+def test_result_lists_compare_no_columns_that_follow_from_the_event(spark):
+    from racestar.plans.careers import distinct_results
+
+    silver = q.pipeline_for(spark, data_dir("odd")).table(P.SILVER)
+    once = distinct_results(silver)
+    assert not {"event_name", "event_distance_value", "event_distance_unit"} & set(once.columns)
+    assert once.count() == silver.drop("country_name", "continent").distinct().count()
