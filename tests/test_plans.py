@@ -127,6 +127,15 @@ def test_stored_results_keep_raw_texts_only_when_dropped(spark):
     assert sorted(map(tuple, dropped.collect()), key=repr) == sorted(map(tuple, S.rejected_results(raw).collect()), key=repr)
 
 
+def test_only_rows_with_repeated_hashes_are_compared_in_full(spark):
+    from racestar.operators.dedup import duplicate_rows
+
+    rows = [(1, None), (1, None), (None, 1), (2, 3), (None, None), (None, None), (None, None), (4, 5)]
+    found = duplicate_rows(spark.createDataFrame(rows, "a int, b int"), ["a", "b"])
+    assert "LeftSemi" in _plan(found)
+    assert sorted(map(tuple, found.collect()), key=repr) == [(1, None, 2), (None, None, 3)]
+
+
 def test_result_lists_compare_no_columns_that_follow_from_the_event(spark):
     from racestar.plans.careers import distinct_results
 
