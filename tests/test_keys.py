@@ -68,3 +68,16 @@ def test_identical_rows_spread_with_a_unique_tiebreak(spark):
     assert sorted(r.rid for r in out.collect()) == list(range(1, 9001))
     parts = staged["df"].groupBy(F.shiftright("__row_tag", 33).alias("p")).count().collect()
     assert max(r["count"] for r in parts) < 3000
+
+
+def test_columns_that_only_order_rows_are_not_stored(spark):
+    stored = []
+
+    def keep(df):
+        stored.append(df.columns)
+        return df.localCheckpoint()
+
+    df = spark.createDataFrame([("b", 1), ("a", 2), ("a", 1)], "k string, tb int")
+    out = number_rows(df, ["k", "tb"], "rid", materialize=keep, leave_out=["tb"])
+    assert "tb" not in stored[0]
+    assert sorted(map(tuple, out.collect())) == [("a", 1), ("a", 2), ("b", 3)]
