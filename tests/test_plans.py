@@ -97,10 +97,33 @@ def test_leaderboards_limit_each_event_before_the_shuffle(spark):
     assert final < exchange < partial
 
 
-def test_silver_results_are_shuffled_by_athlete_alone(spark, monkeypatch):
+def _some_results(spark):
+    """Raw results made up for the test: known and unknown athletes, a repeated row, two dropped rows."""
+    from racestar.config import RAW_SCHEMA
+
+    row = (2019, "05.05.2019", "Lake Run", "50km", 9, "4:07:32 h", "Lake Club", "GER", 1980.0, "F", "W35", "12.1", 7)
+    changed = [{}, {}, {12: None}, {12: 8, 3: "24h", 5: "127.5 km"}, {2: None, 12: 9}, {3: None}, {8: 1800.0, 12: 7}]
+    rows = [tuple(c.get(n, v) for n, v in enumerate(row)) for c in changed]
+    return spark.createDataFrame(rows, RAW_SCHEMA)
+
+
+def _built_from(spark, tmp_path, raw):
+    from racestar.config import COUNTRY_SCHEMA
+    from racestar.plans.pipeline import RacePipeline
+
+    raw.write.parquet(str(tmp_path / "in" / "race_results.parquet"))
+    lookup = [("GER", "Germany", "Europe"), ("FRA", "France", "Europe")]
+    spark.createDataFrame(lookup, "country_code string, country_name string, continent string").select(
+        *COUNTRY_SCHEMA.names).write.parquet(str(tmp_path / "in" / "country_codes.parquet"))
+    pipe = RacePipeline.for_folder(spark, str(tmp_path / "in"), str(tmp_path / "wh"))
+    pipe.table(P.SILVER)
+    return pipe
+
+
+def test_silver_results_are_shuffled_by_athlete_alone(spark, monkeypatch, tmp_path):
     from racestar.plans import silver as S
 
-    pipe = q.pipeline_for(spark, data_dir("odd"))
+    pipe = _built_from(spark, tmp_path, _some_results(spark))
     kept = S.kept_results(pipe.table(P.BRONZE))
     keys = pipe.table(P.EVENT_KEYS), pipe.table(P.ATHLETE_KEYS), pipe.table(P.LOOKUP)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -110,6 +133,7 @@ def test_silver_results_are_shuffled_by_athlete_alone(spark, monkeypatch):
         monkeypatch.setattr(S, "EVENTS_IN_MEMORY", 0)
         many = S.silver_from_keys(kept, *keys)
         assert "hashpartitioning(coalesce(event_name" in _plan(many)
+        assert few.count() == 5
         assert sorted(map(tuple, few.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -119,10 +143,11 @@ def test_stored_results_keep_raw_texts_only_when_dropped(spark):
     from racestar.config import RAW_NAMES
     from racestar.plans import silver as S
 
-    raw = q.pipeline_for(spark, data_dir("odd")).table(P.BRONZE)
+    raw = _some_results(spark)
     stored = S.without_parsed_texts(S.classified_results(raw))
     assert stored.where("reason IS NULL AND coalesce(athlete_performance, event_dates, athlete_average_speed) IS NOT NULL").count() == 0
     dropped = S.rejected_from_classified(stored)
+    assert dropped.count() == 2
     assert dropped.columns == [*RAW_NAMES, "reason"]
     assert sorted(map(tuple, dropped.collect()), key=repr) == sorted(map(tuple, S.rejected_results(raw).collect()), key=repr)
 
@@ -136,10 +161,10 @@ def test_only_rows_with_repeated_hashes_are_compared_in_full(spark):
     assert sorted(map(tuple, found.collect()), key=repr) == [(1, None, 2), (None, None, 3)]
 
 
-def test_result_lists_compare_no_columns_that_follow_from_the_event(spark):
+def test_result_lists_compare_no_columns_that_follow_from_the_event(spark, tmp_path):
     from racestar.plans.careers import distinct_results
 
-    silver = q.pipeline_for(spark, data_dir("odd")).table(P.SILVER)
+    silver = _built_from(spark, tmp_path, _some_results(spark)).table(P.SILVER)
     once = distinct_results(silver)
     assert not {"event_name", "event_distance_value", "event_distance_unit"} & set(once.columns)
-    assert once.count() == silver.drop("country_name", "continent").distinct().count()
+    assert once.count() == 4 == silver.drop("country_name", "continent").distinct().count()
