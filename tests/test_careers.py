@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from racestar.config import RAW_HEADERS, RAW_NAMES
-from racestar.plans import careers, queries as q
+from racestar.operators.staging import Staging
+from racestar.plans import careers, queries as q, ratings
 from racestar.plans.history import RESULT_COLUMNS, result_history
 from racestar.plans.silver import clean_stream_rows
 from tests.conftest import data_dir
@@ -72,6 +73,21 @@ def test_course_ratings_balance(spark, named):
     assert all(abs(skill[a] - sum(v) / (len(v) + 2)) < 1e-4 for a, v in people.items())
 
 
+def test_course_ratings_group_starts_by_athlete_once(spark, monkeypatch):
+    """Made-up results. No step moves them by athlete again, and with too many editions for memory the ratings are the same."""
+    rows = [(event, 2000 + event % 3, None, "distance", athlete, 20000 + 500 * event + 37 * athlete * event % 911)
+            for athlete in range(1, 41) for event in range(1, 13) if (athlete + event) % 4]
+    results = spark.createDataFrame(rows, "event_id long, year_of_event int, start_date date, event_type string, athlete_id long, performance_seconds int")
+    plans, keep = [], Staging.keep
+    monkeypatch.setattr(Staging, "keep", lambda self, df: plans.append((df.columns, df._jdf.queryExecution().executedPlan().toString())) or keep(self, df))
+    found = {(r.event_id, r.athlete_id): r.rating for r in ratings.course_ratings(results).collect()}
+    steps = [plan for columns, plan in plans if "way" in columns and "left" in columns]
+    assert steps and not any("hashpartitioning(athlete_id" in plan.split("InMemoryTableScan")[0] for plan in steps)
+    monkeypatch.setattr(ratings, "EDITIONS_IN_MEMORY", 0)
+    assert {(r.event_id, r.athlete_id): r.rating for r in ratings.course_ratings(results).collect()} == pytest.approx(found)
+    assert len(found) == 12 + 40
+
+
 def test_result_history_replays_the_deliveries(spark):
     odd = data_dir("odd")
     found = q.result_history(spark, odd).toPandas()
