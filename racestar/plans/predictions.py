@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from racestar.functions.bands import age_band
 from racestar.operators.staging import Staging
+from racestar.plans.silver import EVENTS_IN_MEMORY
 
 KM_PER_MILE = 1.609344
 EFFECTS = (["event_distance_value", "event_distance_unit"], ["event_id"], ["athlete_gender", "age_group"], ["athlete_id"])
@@ -37,14 +38,22 @@ def predicted_finish_times(silver: DataFrame) -> DataFrame:
     if mean is None:
         return _result(rows.where("false").withColumn("predicted", F.lit(0.0)))
     by_length = F.lit(start) + F.lit(slope) * F.col("length")
-    rows = staging.keep(rows.withColumn("predicted", F.coalesce(by_length, F.lit(mean))))
+    rows = rows.withColumn("predicted", F.coalesce(by_length, F.lit(mean)))
+    # Effects are small tables beside the results, so the results needn't be written anew for each of them.
+    earlier, asked = rows.where("time IS NOT NULL"), rows.where("asked")
     for keys in EFFECTS:
-        effects = rows.where("time IS NOT NULL").groupBy(*keys).agg(
-            (F.sum(F.col("time") - F.col("predicted")) / (F.count(F.lit(1)) + HELD)).alias("effect"))
-        better = rows.join(effects, keys, "left").withColumn("predicted", F.col("predicted") + F.coalesce("effect", F.lit(0.0)))
-        last = keys == EFFECTS[-1]
-        rows = better if last else staging.keep(better.select(rows.columns))
-    return _result(rows.where("asked"))
+        effects = staging.keep(earlier.groupBy(*keys).agg(
+            (F.sum(F.col("time") - F.col("predicted")) / (F.count(F.lit(1)) + HELD)).alias("effect")))
+        if keys != EFFECTS[-1]:
+            earlier = _with_effect(earlier, effects, keys)
+        asked = _with_effect(asked, effects, keys)
+    return _result(asked)
+
+
+def _with_effect(rows: DataFrame, effects: DataFrame, keys: list[str]) -> DataFrame:
+    if keys == ["event_id"] and effects.count() <= EVENTS_IN_MEMORY:
+        effects = F.broadcast(effects)
+    return rows.join(effects, keys, "left").withColumn("predicted", F.col("predicted") + F.coalesce("effect", F.lit(0.0))).drop("effect")
 
 
 def _result(rows: DataFrame) -> DataFrame:

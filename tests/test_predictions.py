@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from racestar.operators.staging import Staging
 from racestar.plans import queries as q
 from racestar.plans.predictions import predicted_finish_times
 from tests.conftest import data_dir
@@ -40,6 +41,15 @@ def test_the_latest_season_teaches_nothing(silver):
     np.testing.assert_allclose(first.predicted_seconds, second.predicted_seconds, rtol=1e-9)
 
 
+def test_results_are_not_written_anew(silver, monkeypatch):
+    """Only the effects are stored on the way, each with fewer rows than there are results."""
+    kept, keep = [], Staging.keep
+    monkeypatch.setattr(Staging, "keep", lambda self, df: kept.append(keep(self, df)) or kept[-1])
+    predicted_finish_times(silver)
+    assert len(kept) == 4 and all("effect" in df.columns and "performance_seconds" not in df.columns for df in kept)
+    assert max(df.count() for df in kept) < silver.count()
+
+
 def test_new_events_and_athletes(spark):
     """Made-up results: an athlete who is always 10% faster, a distance never run before, and unknown values."""
     columns = """year_of_event int, event_id bigint, start_date date, event_type string, event_distance_value double,
