@@ -41,6 +41,14 @@ def test_multi_day_durations(spark):
     assert got == [181020, 863480, None, None, None, 3723]
 
 
+def test_largest_duration(spark):
+    """Totals up to the largest int are exact, and the clock's fields are cut out without an array."""
+    df = _one_col(spark, ["24855d 03:14:07 h", "24855d 03:14:08 h", "9223372036854775807:00:01 h", "106751991167301d 0:0:1 h"])
+    parsed = df.select(duration_seconds("v"))
+    assert [r[0] for r in parsed.collect()] == [2147483647, None, None, None]
+    assert "split(" not in parsed._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("dist,perf,etype,valid", [
     ("100mi", "1d 02:00:00 h", "distance", True),
     ("90km/3stages", "9:00:00 h", "distance", True),
